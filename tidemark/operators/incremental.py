@@ -143,3 +143,21 @@ def merge_counts(target: DataFrame, batch_rows: DataFrame, keys: Sequence[str])
     return counts.select("batch_rows", "rows_updated", "rows_inserted",
                          (F.col("rows_updated") + F.col("rows_inserted")).alias("rows_affected"),
                          "target_rows_after")
+
+
+def merge_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """Upsert where the newer row wins: a batch row replaces its key's target row unless the target's is newer.
+
+    The batch is first reduced to its newest row per key.  Order columns
+    compare as a tuple with NULL lowest.  Replaying a batch changes nothing.
+    """
+    keys = list(keys)
+    batch = newest_by_key(batch, keys, order_cols)
+    rest = [c for c in target.columns if c not in keys]
+    b = batch.select(*keys, *[F.col(c).alias(f"__b_{c}") for c in rest], F.lit(True).alias("__hit"))
+    joined = target.join(b, keys, "left")
+    newer = F.col("__hit").isNotNull() & (F.struct(*[F.col(f"__b_{c}").alias(c) for c in order_cols])
+                                          >= F.struct(*[F.col(c) for c in order_cols]))
+    kept = joined.select(*keys, *[F.when(newer, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c) for c in rest])
+    inserted = batch.join(target.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.select(*target.columns).unionByName(inserted)

@@ -160,3 +160,17 @@ def bridge_rollup(bridge: DataFrame, detail: DataFrame, pairs: Sequence[tuple[st
         aggs.append((total.cast(sum_type) if sum_type else total).alias(name))
     aggs += [F.max(F.col(src)).alias(name) for name, src in maxes.items()]
     return joined.groupBy(by).agg(*aggs)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and filters), in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Hint a broadcast only when the planner's size estimate is within ``max_bytes``.
+
+    Larger inputs are left to the planner, and adaptive execution may still
+    broadcast them once their real size is known after a shuffle.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
