@@ -304,7 +304,7 @@ def approx_copy_duration_quantiles(copy_log: DataFrame, accuracy: int = 10000) -
                     F.col("__q")[1].cast("int").alias("P95")))
 
 
-def approx_daily_distinct(copy_log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct(copy_log: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per UTC day: exact copies and HyperLogLog++ estimates of distinct runs and tables."""
     return (copy_log.groupBy(utc_date("CreatedDate").alias("Date"))
             .agg(F.count(F.lit(1)).alias("Copies"),
