@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import FLOOR_MARK, boundary_diff, floor_mark, key_list, ntz_lit
 from tidemark.operators import state as st
 from tidemark.operators.incremental import (duplicate_keys, extract_increment, extract_with_deletes,
-                                            high_watermark, merge_counts, merge_upsert, resolve_column)
+                                            high_watermark, merge_counts, resolve_column)
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import ERP_TABLES, read_table
-from tidemark.sources.targets import VersionedTarget, full_reload, stage_batch
+from tidemark.sources.targets import PartitionedTarget, VersionedTarget, full_reload, stage_batch
 
 #: Mark from which the journal increments of the bundled folders are taken.
 INCREMENT_FROM = "2026-10-01 00:00:00"
@@ -75,7 +75,7 @@ def mark_columns_present(df: DataFrame, mark: str, keys: Sequence[str]) -> tuple
     return mark_col, key_cols
 
 
-def incremental_load(source: DataFrame, target: VersionedTarget, keys: Sequence[str], mark: str,
+def incremental_load(source: DataFrame, target: VersionedTarget | PartitionedTarget, keys: Sequence[str], mark: str,
                      stored_mark: str, stage_path: str, tie_break: Sequence[str] = ("dbt_valid_from",),
                      schema: str = "dbo", table: str = "") -> LoadOutcome:
     """Load one table by high-water mark into a versioned keyed target.
@@ -93,8 +93,7 @@ def incremental_load(source: DataFrame, target: VersionedTarget, keys: Sequence[
     rows = stage_batch(increment, stage_path)
     batch = source.sparkSession.read.parquet(stage_path)
     order = [mark_col] + [c for c in (resolve_column(batch, t) for t in tie_break) if c]
-    current = target.read(schema=source.schema.simpleString()) if target.current_path() is None else target.read()
-    target.write(merge_upsert(current, batch, key_cols, order_by=order))
+    target.merge(batch, key_cols, order_by=order)
     return LoadOutcome(schema, table, changed=True, succeeded=True, new_mark=new, rows=rows)
 
 
@@ -106,7 +105,7 @@ def outcomes_frame(spark: SparkSession, outcomes: Sequence[LoadOutcome]) -> Data
 
 
 def load_all(spark: SparkSession, state: DataFrame, sources: dict[str, DataFrame],
-             targets: dict[str, VersionedTarget], work: str, as_of: str) -> DataFrame:
+             targets: dict[str, VersionedTarget | PartitionedTarget], work: str, as_of: str) -> DataFrame:
     """Run the incremental load for every active registered table with a source.
 
     Tables run in ``LoadPriority`` then ``SourceTable`` order; one table's
@@ -143,7 +142,7 @@ class CatchUpStep:
     target_rows: int
 
 
-def catch_up(source: DataFrame, target: VersionedTarget, keys: Sequence[str], mark: str, stored_mark: str,
+def catch_up(source: DataFrame, target: VersionedTarget | PartitionedTarget, keys: Sequence[str], mark: str, stored_mark: str,
              stage_root: str, mark_store: str, days: int = 7,
              tie_break: Sequence[str] = ("dbt_valid_from",)) -> list[CatchUpStep]:
     """Catch a table up from a stale mark in successive windows of ``days``.
@@ -173,10 +172,10 @@ def catch_up(source: DataFrame, target: VersionedTarget, keys: Sequence[str], ma
         stage = f"{stage_root}/step={k:05d}"
         stage_batch(window, stage)
         batch = spark.read.parquet(stage)
-        before = target.read() if target.current_path() else spark.createDataFrame([], source.schema)
+        before = target.read() if target.exists() else spark.createDataFrame([], source.schema)
         counts = merge_counts(before, batch, key_cols).first()
         order = [mark_col] + [c for c in (resolve_column(batch, t) for t in tie_break) if c]
-        target.write(merge_upsert(before, batch, key_cols, order_by=order))
+        target.merge(batch, key_cols, order_by=order)
         files.write_text(spark, mark_store, _text(hi))
         steps.append(CatchUpStep(k, lo, hi, counts["batch_rows"], counts["rows_inserted"], counts["rows_updated"],
                                  counts["target_rows_after"]))

@@ -44,6 +44,18 @@ class VersionedTarget:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
+    def exists(self) -> bool:
+        return self.current_path() is not None
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> None:
+        """Upsert ``batch`` by ``keys`` into a new version of the whole table."""
+        from tidemark.operators.incremental import merge_upsert, one_row_per_key
+
+        if not self.exists():
+            self.write(one_row_per_key(batch, keys, order_by))
+            return
+        self.write(merge_upsert(self.read(), batch, keys, order_by=order_by))
+
     def write(self, df: DataFrame) -> str:
         """Write ``df`` as the next version, then move the pointer to it."""
         version = self.current_version() + 1
@@ -119,3 +131,67 @@ def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str,
         if part not in written and part in stored:
             empty.write.mode("overwrite").parquet(f"{path}/{by}={part}")
     return requested
+
+
+PARTITION_COLUMN = "__key_part"
+
+
+class PartitionedTarget:
+    """A keyed table partitioned on its key, where a merge rewrites only the partitions its batch touches.
+
+    With a single integral key the partitions are key ranges of ``width``
+    (record ids grow, so new rows and recent changes cluster in the newest
+    ranges); otherwise they are ``buckets`` hash buckets of the key.  A merge
+    reads only the touched partitions (partition pruning), merges them with
+    the batch and replaces exactly those partitions with a dynamic
+    partition overwrite, which stages the new files and swaps them in at
+    commit, so untouched partitions keep their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], width: int = 1_000_000,
+                 buckets: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.width = width
+        self.buckets = buckets
+
+    def _part(self, df: DataFrame) -> F.Column:
+        if len(self.keys) == 1 and dict(df.dtypes).get(self.keys[0]) in ("bigint", "int", "smallint", "tinyint"):
+            return F.floor(F.col(self.keys[0]) / F.lit(self.width)).cast("bigint")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("bigint")
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(PARTITION_COLUMN)
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the whole table."""
+        (df.withColumn(PARTITION_COLUMN, self._part(df)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(self.path))
+
+    def merge(self, batch: DataFrame, keys: Sequence[str] | None = None,
+              order_by: Sequence[str] | None = None) -> list[int]:
+        """Upsert ``batch`` by the table's key; returns the partitions rewritten.
+
+        The touched partition numbers (at most one per batch key range or
+        bucket) are the only values collected to the driver.
+        """
+        from tidemark.operators.incremental import merge_upsert, one_row_per_key
+
+        if keys is not None and list(keys) != self.keys:
+            raise ValueError(f"target is keyed on {self.keys}, not {list(keys)}")
+        batch = one_row_per_key(batch, self.keys, order_by)
+        tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
+        touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+        if not self.exists():
+            self.replace(batch)
+            return touched
+        stored = self.spark.read.parquet(self.path)
+        current = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
+        merged = merge_upsert(current, tagged, self.keys)
+        (merged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).parquet(self.path))
+        return touched
