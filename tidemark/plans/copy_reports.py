@@ -227,6 +227,10 @@ def _two_decimals(col: F.Column) -> F.Column:
     return F.round(col, 2).cast("decimal(38,2)").cast("string")
 
 
+def _exact(col: str) -> F.Column:
+    return F.col(col).cast("decimal(38,10)")
+
+
 def _metric(section: str, metric: str, value: F.Column) -> F.Column:
     return F.struct(F.lit(section).alias("Section"), F.lit(metric).cast("string").alias("Metric"),
                     value.cast("string").alias("Value"))
@@ -247,7 +251,7 @@ def run_summary(copy_log: DataFrame, run: DataFrame | str) -> DataFrame:
               .select(F.lit("Pipeline Summary").alias("Section"), F.col("PipelineName").alias("Metric"),
                       F.date_format("start", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("Value")))
     totals = rows.agg(F.count(F.lit(1)).alias("tables"), F.sum("RowsCopied").alias("rows"),
-                      F.sum("DataWrittenMB").alias("mb"), F.avg("ThroughputMBps").alias("tp"))
+                      F.sum(_exact("DataWrittenMB")).alias("mb"), F.avg(_exact("ThroughputMBps")).alias("tp"))
     metrics = totals.select(F.inline(F.array(
         _metric("Execution Metrics", "Total Tables", F.col("tables").cast("string")),
         _metric("Execution Metrics", "Total Rows Copied", format_count("rows")),
@@ -551,7 +555,9 @@ GROUP BY 1, 2
 RUN_SUMMARY_SQL = """
 WITH run AS (SELECT PipelineRunID FROM copy_log ORDER BY CreatedDate DESC, PipelineRunID LIMIT 1),
 rows AS (SELECT * FROM copy_log WHERE PipelineRunID = (SELECT PipelineRunID FROM run)),
-t AS (SELECT COUNT(*) AS n, SUM(RowsCopied) AS r, SUM(DataWrittenMB) AS mb, AVG(ThroughputMBps) AS tp FROM rows)
+t AS (SELECT COUNT(*) AS n, SUM(RowsCopied) AS r, SUM(CAST(DataWrittenMB AS DECIMAL(38,10))) AS mb,
+             CAST(SUM(CAST(ThroughputMBps AS DECIMAL(38,10))) / COUNT(ThroughputMBps) AS DECIMAL(38,10)) AS tp
+      FROM rows)
 SELECT 'Pipeline Summary' AS Section, PipelineName AS Metric,
        strftime(timezone('UTC', MIN(CreatedDate)), '%Y-%m-%d %H:%M:%S.%f') AS Value
 FROM rows GROUP BY PipelineName

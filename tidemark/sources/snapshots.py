@@ -3,7 +3,8 @@
 A snapshot run copies each table to ``<root>/<dataset>/<yyyyMMdd>/<table>.parquet``
 (one folder of Snappy Parquet part files, written in parallel by Spark) and
 logs a copy-log row per table: rows read (observed while writing), rows in
-the written snapshot, bytes read and written, duration and throughput.  One
+the written snapshot, megabytes read and written (unrounded, so a small
+table still shows its size), duration and throughput.  One
 snapshot day is fixed for the whole run.  A table that fails is logged with
 zero counters and its error, and the other tables go on.
 """
@@ -45,8 +46,8 @@ def _copy_one(spark: SparkSession, table: str, reader: Callable[[], DataFrame],
         rows_read = int(obs.get["rows"])
         rows_copied = spark.read.parquet(path).count()
         seconds = int(round(time.monotonic() - started))
-        read_mb = round(source_bytes() / MB, 2)
-        written_mb = round(files.total_bytes(spark, path) / MB, 2)
+        read_mb = source_bytes() / MB
+        written_mb = files.total_bytes(spark, path) / MB
         throughput = round(written_mb / seconds, 2) if seconds > 0 else 0.0
         status, error = "Success", None
     except Exception as exc:  # a failing table is logged and the run goes on
