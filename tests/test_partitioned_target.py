@@ -33,3 +33,21 @@ def test_merge_rewrites_only_touched_ranges(spark):
     assert len(rows) == 41 and rows[15] == "newer" and rows[95] == "ins" and rows[14] == "old"
     target.merge(batch, order_by=["ts"])
     assert {r["RECID"]: r["v"] for r in target.read().collect()} == rows
+
+
+def test_refresh_rewrites_only_requested_partitions_and_clears_empty_ones(spark):
+    import pytest
+    from tidemark.sources.targets import refresh_partitions
+    path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact")
+    stored = spark.createDataFrame([(1, "202610"), (2, "202611"), (3, "202612")], "RECID long, period string")
+    stored.write.partitionBy("period").parquet(path)
+    untouched = sorted(os.listdir(os.path.join(path, "period=202610")))
+    fresh = spark.createDataFrame([(20, "202611"), (99, "202610")], "RECID long, period string")
+    refresh_partitions(spark, fresh, path, "period", ["202611", "202612"], mode="full")
+    assert sorted(os.listdir(os.path.join(path, "period=202610"))) == untouched
+    rows = sorted((r["RECID"], r["period"]) for r in spark.read.parquet(path).collect())
+    assert rows == [(1, 202610), (20, 202611)] or rows == [(1, "202610"), (20, "202611")]
+    with pytest.raises(ValueError):
+        refresh_partitions(spark, fresh, path, "period", [], mode="full")
+    with pytest.raises(ValueError):
+        refresh_partitions(spark, fresh, path, "period", ["202611"], mode="sometimes")
