@@ -48,3 +48,27 @@ def test_seed_watermark_only_touches_never_loaded(spark):
             assert row["WatermarkValue"] is not None
         elif before[tid]["LoadStatus"] != "Not Started":
             assert row == before[tid]
+
+
+def test_load_backlog_counts_rows_past_the_stored_mark(spark):
+    root = data_dir()
+    got = {r["SourceTable"]: r for r in loads.run_load_backlog(spark, root).collect()}
+    con = duck(root)
+    config = con.sql("SELECT SourceTable, WatermarkColumn, COALESCE(WatermarkValue, TIMESTAMP '1900-01-01') "
+                     "FROM load_config WHERE IsActive AND SourceTable IN ('journal_lines', 'journal_entries', "
+                     "'tax_lines', 'tax_links', 'dimension_combos', 'ledgers', 'fiscal_periods')").fetchall()
+    assert set(got) == {c[0] for c in config}
+    for table, column, stored in config:
+        names = [r[0] for r in con.sql(f"DESCRIBE {table}").fetchall()]
+        if column not in names:
+            assert got[table]["RowsWaiting"] is None
+            continue
+        waiting = con.sql(f"SELECT COUNT(*) FROM {table} WHERE {column} > TIMESTAMP '{stored}'").fetchall()[0][0]
+        assert got[table]["RowsWaiting"] == waiting
+
+
+def test_landing_lag_profile_matches_sql(spark):
+    root = data_dir()
+    got = [tuple(r)[:4] for r in loads.run_landing_lag_profile(spark, root).collect()]
+    expected = duck_rows(duck(root), loads.LANDING_LAG_PROFILE_SQL)
+    assert_same_rows(got, expected)

@@ -358,3 +358,72 @@ FROM journal_lines, m WHERE SinkModifiedOn > m.mark AND MODIFIEDDATETIME <= m.ma
 """
 
 FULL_RELOAD_SQL = "SELECT DISTINCT * FROM journal_lines WHERE dbt_valid_to IS NULL"
+
+
+# ---------------------------------------------------------------- backlog and landing lag
+
+def load_backlog(spark: SparkSession, state: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Per active registered table with a source: rows waiting beyond its stored mark, and how far behind it is.
+
+    For each table one aggregate counts the rows whose mark lies after the
+    stored mark (a literal, pushed to the scan) and finds the newest mark;
+    the aggregates run as one union.  ``LagHours`` counts hour boundaries
+    from the stored mark to the newest mark (0 when nothing waits).
+    """
+    rows = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
+            .select("TableID", "SourceTable", "WatermarkColumn", "WatermarkValue").collect())
+    schema = "TableID int, waiting bigint, newest timestamp_ntz"
+    parts = spark.createDataFrame([], schema)
+    for row in rows:
+        df = sources[row["SourceTable"]]
+        col = resolve_column(df, row["WatermarkColumn"] or "")
+        if col is None or dict(df.dtypes)[col] not in ("timestamp", "timestamp_ntz", "date"):
+            continue
+        stored = ntz_lit(_text(row["WatermarkValue"] or dt.datetime.fromisoformat(FLOOR_MARK)))
+        mark = F.col(col).cast("timestamp_ntz")
+        parts = parts.unionByName(df.agg(F.lit(row["TableID"]).cast("int").alias("TableID"),
+                                         F.count_if(mark > stored).alias("waiting"),
+                                         F.max(mark).alias("newest")))
+    stored_mark = F.coalesce(F.col("WatermarkValue"), floor_mark())
+    joined = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
+              .join(parts, "TableID", "left"))
+    lag = F.when(F.col("newest") > stored_mark, boundary_diff("hour", stored_mark, F.col("newest"))) \
+        .otherwise(F.lit(0).cast("bigint"))
+    return joined.select("TableID", "SourceTable", "WatermarkColumn", stored_mark.alias("StoredMark"),
+                         F.col("newest").alias("NewestMark"), F.col("waiting").alias("RowsWaiting"),
+                         F.when(F.col("newest").isNotNull(), lag).alias("LagHours")).orderBy("TableID")
+
+
+def landing_lag_profile(df: DataFrame, mark: str = "MODIFIEDDATETIME", landed: str = "SinkModifiedOn",
+                        late_hours: int = 24) -> DataFrame:
+    """Per landing date: rows landed, rows landing more than ``late_hours`` after their change mark, lag quantiles.
+
+    Marks that land late are the rows a mark-based load misses; the profile
+    shows how far back a rewind must reach.  Quantiles are approximate
+    (mergeable summaries), so a busy landing day still aggregates in parallel.
+    """
+    lag = boundary_diff("hour", F.col(mark), F.col(landed))
+    return (df.filter(F.col(mark).isNotNull() & F.col(landed).isNotNull())
+            .groupBy(F.to_date(landed).alias("LandingDate"))
+            .agg(F.count(F.lit(1)).alias("RowsLanded"),
+                 F.count_if(lag > late_hours).alias("LateRows"),
+                 F.max(lag).alias("MaxLagHours"),
+                 F.percentile_approx(lag, 0.95, 10000).alias("P95LagHours"))
+            .orderBy("LandingDate"))
+
+
+def run_load_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return load_backlog(spark, read_table(spark, root, "load_config"), erp_sources(spark, root))
+
+
+def run_landing_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    return landing_lag_profile(read_table(spark, root, "journal_lines"))
+
+
+LANDING_LAG_PROFILE_SQL = """
+SELECT CAST(SinkModifiedOn AS DATE) AS LandingDate, COUNT(*) AS RowsLanded,
+       COUNT(*) FILTER (WHERE date_diff('hour', MODIFIEDDATETIME, SinkModifiedOn) > 24) AS LateRows,
+       MAX(date_diff('hour', MODIFIEDDATETIME, SinkModifiedOn)) AS MaxLagHours
+FROM journal_lines WHERE MODIFIEDDATETIME IS NOT NULL AND SinkModifiedOn IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
