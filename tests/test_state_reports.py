@@ -28,3 +28,25 @@ def test_boundary_hours(spark):
     row = df.select(boundary_diff("hour", F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
                     .alias("h")).first()
     assert row["h"] == 1
+
+
+def test_load_statistics_scopes(spark):
+    import pytest
+    state = spark.read.parquet(f"{data_dir()}/load_config.parquet")
+    con = duck(data_dir())
+    active = sr.load_statistics(state, scope="active").first()
+    assert active["TotalTables"] == con.sql("SELECT COUNT(*) FROM load_config WHERE IsActive").fetchall()[0][0]
+    recent = sr.load_statistics(state, scope="24h").first()
+    n, mean = con.sql("SELECT COUNT(*), SUM(RowsLoaded) // COUNT(RowsLoaded) FROM load_config "
+                      "WHERE LastLoadDateTime >= TIMESTAMP '2026-12-31 00:00:00'").fetchall()[0]
+    assert (recent["TotalTables"], recent["AvgRowsLoaded"]) == (n, mean)
+    with pytest.raises(ValueError):
+        sr.load_statistics(state, scope="week")
+
+
+def test_attach_scalars_without_a_join(spark):
+    from tidemark.operators.relational import attach_scalars
+    df = spark.createDataFrame([(1,), (2,)], "a int")
+    out = attach_scalars(df, spark.createDataFrame([("x", 5)], "s string, n int"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x", 5), (2, "x", 5)]
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()

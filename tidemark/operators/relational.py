@@ -174,3 +174,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> Data
     broadcast them once their real size is known after a shuffle.
     """
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add every column of a one-row relation to each row of ``df`` as a constant.
+
+    The single row is read on the driver and attached as literals, which
+    Catalyst folds into the projection; no join is planned.  A relation
+    with other than one row is an error.
+    """
+    rows = one_row.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one row, got {len(rows)}")
+    types = dict(one_row.dtypes)
+    return df.withColumns({c: F.lit(rows[0][c]).cast(types[c]) for c in one_row.columns})

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (boundary_diff, floor_mark, format_count, format_ts, key_list,
+from tidemark.functions.columns import (boundary_diff, floor_mark, format_count, format_ts, int_mean, key_list,
                                         ntz_lit)
 from tidemark.plans import REPORT_AS_OF
 from tidemark.sources.tables import read_table
@@ -58,9 +58,26 @@ def load_health(state: DataFrame, as_of: str = REPORT_AS_OF, hours: int = 24) ->
             .select("TableID", "SourceTable", "LoadStatus", "LastLoadDateTime", "RowsLoaded", "ErrorMessage"))
 
 
-def load_statistics(state: DataFrame) -> DataFrame:
-    """One row: table counts by activity and status, rows loaded, newest and oldest load."""
+def load_statistics(state: DataFrame, as_of: str = REPORT_AS_OF, scope: str = "all") -> DataFrame:
+    """One row of load totals.
+
+    * ``all``: table counts by activity and status, rows loaded, newest and oldest load;
+    * ``active``: active tables only: tables, successes, failures and rows loaded;
+    * ``24h``: tables loaded within the last 24 hours: tables, successes, failures, rows
+      loaded and their integer mean.
+    """
     status = F.col("LoadStatus")
+    basic = [F.count(F.lit(1)).alias("TotalTables"),
+             F.count_if(status == "Success").alias("SuccessfulLoads"),
+             F.count_if(status == "Failed").alias("FailedLoads"),
+             F.sum("RowsLoaded").alias("TotalRowsLoaded")]
+    if scope == "active":
+        return state.filter(F.col("IsActive")).agg(*basic)
+    if scope == "24h":
+        recent = state.filter(F.col("LastLoadDateTime") >= ntz_lit(_hours_before(as_of, 24)))
+        return recent.agg(*basic, int_mean("RowsLoaded").alias("AvgRowsLoaded"))
+    if scope != "all":
+        raise ValueError(f"unknown scope {scope!r}")
     return state.agg(F.count(F.lit(1)).alias("TotalTables"),
                      F.count_if(F.col("IsActive")).alias("ActiveTables"),
                      F.count_if(status == "Success").alias("SuccessfulLoads"),
@@ -71,6 +88,11 @@ def load_statistics(state: DataFrame) -> DataFrame:
                      F.min("LastLoadDateTime").alias("OldestLoad"))
 
 
+def _hours_before(as_of: str, hours: int) -> str:
+    import datetime as dt
+    return (dt.datetime.fromisoformat(as_of) - dt.timedelta(hours=hours)).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def load_freshness(state: DataFrame, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Freshness grade per table from hours since load, with formatted time and rows."""
     hours = _since_load("hour", as_of)

@@ -117,3 +117,13 @@ def run_snapshot_ingest(spark: SparkSession, root: str, as_of: str = "2027-01-01
     sizes = {name: (lambda n=name: files.total_bytes(spark, table_path(root, n))) for name in ERP_TABLES}
     return snapshot_ingest(spark, tables, f"{work}/lake", as_of, run_id, log_root=f"{work}/logs",
                            pipeline="pl_bronze_snapshot_erp", source_bytes=sizes)
+
+
+def read_snapshot(spark: SparkSession, root: str, table: str, day: str | None = None, dataset: str = "erp",
+                  as_of: str | None = None) -> DataFrame:
+    """One table of a dated snapshot; without ``day`` the snapshot of ``as_of``'s date is read."""
+    if day is None:
+        if as_of is None:
+            raise ValueError("give a snapshot day or the time whose day to read")
+        day = snapshot_day(as_of)
+    return spark.read.parquet(f"{root.rstrip('/')}/{dataset}/{day}/{table}.parquet")
