@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 __all__ = [
-    "ts_lit", "ntz_lit", "floor_mark", "FLOOR_MARK", "boundary_diff", "int_mean",
+    "before", "ts_lit", "ntz_lit", "floor_mark", "FLOOR_MARK", "boundary_diff", "int_mean",
     "percent", "percent_of_double", "round2", "mean2", "sum2", "decode_flag", "band", "unknown_member", "surrogate_key",
     "key_list", "format_count", "format_ts", "lenient_long", "blank_to_null",
     "row_id", "local_date", "first_real_date", "utc_date", "cut",
@@ -32,6 +32,12 @@ def _text(value: str | dt.datetime | dt.date) -> str:
     return str(value)
 
 
+def before(as_of: str, days: int = 0, hours: int = 0) -> str:
+    """The time ``days`` and ``hours`` before ``as_of``, as text for a literal."""
+    start = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days, hours=hours)
+    return start.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def ts_lit(value: str | dt.datetime) -> Column:
     """A zoned timestamp literal, read in the session time zone (UTC)."""
     return F.lit(_text(value)).cast("timestamp")

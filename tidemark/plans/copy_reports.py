@@ -17,28 +17,21 @@ shuffle on the grouping key, so a hot table cannot overload one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (boundary_diff, format_count, int_mean, mean2, percent, round2,
+from tidemark.functions.columns import (before, boundary_diff, format_count, int_mean, mean2, percent, round2,
                                         sum2, ts_lit, utc_date)
 from tidemark.plans import REPORT_AS_OF
 from tidemark.sources.tables import read_table
 
 
-def _since(as_of: str, days: int = 0, hours: int = 0) -> str:
-    start = dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days, hours=hours)
-    return start.strftime("%Y-%m-%d %H:%M:%S.%f")
-
-
 def trailing(df: DataFrame, ts: str, as_of: str, days: int) -> DataFrame:
     """Rows stamped within ``days`` before ``as_of``, with no upper bound.
 
     The bound is a literal, so the filter is pushed to the Parquet scan.
     """
-    return df.filter(F.col(ts) >= ts_lit(_since(as_of, days)))
+    return df.filter(F.col(ts) >= ts_lit(before(as_of, days)))
 
 
 def latest_batch(df: DataFrame, ts: str) -> DataFrame:
@@ -184,8 +177,8 @@ def hourly_pattern(copy_log: DataFrame, as_of: str = REPORT_AS_OF, days: int = 7
 
 def throughput_degradation(copy_log: DataFrame, as_of: str = REPORT_AS_OF, ratio: float = 0.8) -> DataFrame:
     """Tables whose mean throughput of the last 3 days fell below ``ratio`` x that of days 14 to 7 ago."""
-    recent_from = ts_lit(_since(as_of, 3))
-    previous_to = ts_lit(_since(as_of, 7))
+    recent_from = ts_lit(before(as_of, 3))
+    previous_to = ts_lit(before(as_of, 7))
     tp, ts = F.col("ThroughputMBps"), F.col("CreatedDate")
     means = (_ok(trailing(copy_log, "CreatedDate", as_of, 14))
              .groupBy("TableName")

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import (band, boundary_diff, percent, percent_of_double, round2, ts_lit,
+from tidemark.functions.columns import (band, before, boundary_diff, percent, percent_of_double, round2, ts_lit,
                                         utc_date)
 from tidemark.plans import REPORT_AS_OF
-from tidemark.plans.copy_reports import _since, latest_batch, trailing
+from tidemark.plans.copy_reports import latest_batch, trailing
 from tidemark.sources.tables import read_table
 
 
@@ -193,7 +193,7 @@ def timeliness(newest: Column, as_of: str) -> Column:
     """100 / 75 / 50 / 25 when the newest check is within 2 / 6 / 12 / 24 hours of ``as_of``, else 0."""
     score = F.lit(0)
     for hours, value in ((24, 25), (12, 50), (6, 75), (2, 100)):
-        score = F.when(newest >= ts_lit(_since(as_of, hours=hours)), F.lit(value)).otherwise(score)
+        score = F.when(newest >= ts_lit(before(as_of, hours=hours)), F.lit(value)).otherwise(score)
     return score.cast("decimal(5,0)")
 
 
