@@ -176,21 +176,27 @@ def hourly_pattern(copy_log: DataFrame, as_of: str = REPORT_AS_OF, days: int = 7
 
 
 def throughput_degradation(copy_log: DataFrame, as_of: str = REPORT_AS_OF, ratio: float = 0.8) -> DataFrame:
-    """Tables whose mean throughput of the last 3 days fell below ``ratio`` x that of days 14 to 7 ago."""
+    """Tables whose mean throughput of the last 3 days fell below ``ratio`` x that of days 14 to 7 ago.
+
+    Means and the percent change are exact decimals, so the comparison and
+    the two-decimal rounding do not depend on summation order.
+    """
     recent_from = ts_lit(before(as_of, 3))
     previous_to = ts_lit(before(as_of, 7))
-    tp, ts = F.col("ThroughputMBps"), F.col("CreatedDate")
+    tp, ts = F.col("ThroughputMBps").cast("decimal(38,10)"), F.col("CreatedDate")
     means = (_ok(trailing(copy_log, "CreatedDate", as_of, 14))
              .groupBy("TableName")
              .agg(F.avg(F.when(ts >= recent_from, tp)).alias("recent"),
                   F.avg(F.when(ts < previous_to, tp)).alias("previous")))
-    flagged = means.filter(F.col("previous").isNotNull() & (F.col("recent") < F.lit(ratio) * F.col("previous")))
+    flagged = means.filter(F.col("previous").isNotNull()
+                           & (F.col("recent") < F.lit(ratio).cast("decimal(10,4)") * F.col("previous")))
     change = F.when(F.col("previous") != 0,
-                    F.lit(100.0) * (F.col("recent") - F.col("previous")) / F.col("previous"))
+                    F.try_divide(F.lit(100).cast("decimal(3,0)") * (F.col("recent") - F.col("previous")),
+                                 F.col("previous")))
     return (flagged.select("TableName",
-                           round2("recent").alias("Recent3DayAvgMBps"),
-                           round2("previous").alias("Previous7DayAvgMBps"),
-                           round2(change).alias("PercentChange"))
+                           round2("recent").cast("double").alias("Recent3DayAvgMBps"),
+                           round2("previous").cast("double").alias("Previous7DayAvgMBps"),
+                           round2(change).cast("double").alias("PercentChange"))
             .orderBy(F.col("PercentChange").asc_nulls_first(), F.col("TableName")))
 
 
@@ -523,15 +529,22 @@ GROUP BY 1 ORDER BY 1
 """
 
 THROUGHPUT_DEGRADATION_SQL = f"""
-SELECT TableName, ROUND(recent, 2) AS Recent3DayAvgMBps, ROUND(previous, 2) AS Previous7DayAvgMBps,
-       ROUND(CASE WHEN previous <> 0 THEN 100.0 * (recent - previous) / previous END, 2) AS PercentChange
-FROM (SELECT TableName,
-             AVG(ThroughputMBps) FILTER (WHERE CreatedDate >= {_AS_OF} - INTERVAL 3 DAY) AS recent,
-             AVG(ThroughputMBps) FILTER (WHERE CreatedDate < {_AS_OF} - INTERVAL 7 DAY) AS previous
-      FROM copy_log
-      WHERE CreatedDate >= {_AS_OF} - INTERVAL 14 DAY AND ExecutionStatus = 'Success'
-      GROUP BY 1)
-WHERE previous IS NOT NULL AND recent < 0.8 * previous
+WITH m AS (
+  SELECT TableName,
+         SUM(CAST(ThroughputMBps AS DECIMAL(38,10))) FILTER (WHERE CreatedDate >= {_AS_OF} - INTERVAL 3 DAY) AS rs,
+         COUNT(ThroughputMBps) FILTER (WHERE CreatedDate >= {_AS_OF} - INTERVAL 3 DAY) AS rn,
+         SUM(CAST(ThroughputMBps AS DECIMAL(38,10))) FILTER (WHERE CreatedDate < {_AS_OF} - INTERVAL 7 DAY) AS ps,
+         COUNT(ThroughputMBps) FILTER (WHERE CreatedDate < {_AS_OF} - INTERVAL 7 DAY) AS pn
+  FROM copy_log
+  WHERE CreatedDate >= {_AS_OF} - INTERVAL 14 DAY AND ExecutionStatus = 'Success'
+  GROUP BY 1)
+SELECT TableName,
+       CAST(ROUND(CAST(rs / rn AS DECIMAL(38,10)), 2) AS DOUBLE) AS Recent3DayAvgMBps,
+       CAST(ROUND(CAST(ps / pn AS DECIMAL(38,10)), 2) AS DOUBLE) AS Previous7DayAvgMBps,
+       CAST(ROUND(CAST(CASE WHEN ps <> 0 THEN 100 * (rs * pn - ps * rn) / (ps * rn) END AS DECIMAL(38,10)), 2)
+            AS DOUBLE) AS PercentChange
+FROM m
+WHERE pn > 0 AND rn > 0 AND rs * pn * 10 < 8 * ps * rn
 ORDER BY PercentChange
 """
 
