@@ -149,7 +149,9 @@ def catch_up(source: DataFrame, target: VersionedTarget | PartitionedTarget, key
 
     Each window is extracted, staged and merged before its end is stored as
     the new mark in ``mark_store`` (a one-line text file).  A restart
-    resumes after the last stored mark, so no window is applied twice.
+    resumes after the last stored mark, so no window is applied twice.  With
+    a key-partitioned target the per-window counts read only the partitions
+    the window touches, and the target's size is carried forward.
     """
     from tidemark.sources import files
 
@@ -162,6 +164,7 @@ def catch_up(source: DataFrame, target: VersionedTarget | PartitionedTarget, key
     steps = []
     k = 0
     lo = start
+    total = target.read().count() if target.exists() else 0
     while lo < final:
         k += 1
         hi = min(start + dt.timedelta(days=days * k), final)
@@ -172,13 +175,17 @@ def catch_up(source: DataFrame, target: VersionedTarget | PartitionedTarget, key
         stage = f"{stage_root}/step={k:05d}"
         stage_batch(window, stage)
         batch = spark.read.parquet(stage)
-        before = target.read() if target.exists() else spark.createDataFrame([], source.schema)
-        counts = merge_counts(before, batch, key_cols).first()
         order = [mark_col] + [c for c in (resolve_column(batch, t) for t in tie_break) if c]
-        target.merge(batch, key_cols, order_by=order)
+        if isinstance(target, PartitionedTarget):
+            _, counts = target.merge_with_counts(batch, order_by=order)
+        else:
+            before = target.read() if target.exists() else spark.createDataFrame([], source.schema)
+            counts = merge_counts(before, batch, key_cols).first()
+            target.merge(batch, key_cols, order_by=order)
+        total += counts["rows_inserted"]
         files.write_text(spark, mark_store, _text(hi))
         steps.append(CatchUpStep(k, lo, hi, counts["batch_rows"], counts["rows_inserted"], counts["rows_updated"],
-                                 counts["target_rows_after"]))
+                                 total))
         lo = hi
     return steps
 
@@ -302,8 +309,9 @@ def run_full_reload(spark: SparkSession, root: str) -> DataFrame:
     """Reload the journal target from the source's current rows and store the new mark."""
     work = new_work_dir(spark, "full-reload")
     src = read_table(spark, root, "journal_lines")
-    current = src.filter(F.col("dbt_valid_to").isNull()).distinct()
-    full_reload(current, f"{work}/journal_lines")
+    # rows equal in RECID and dbt_valid_from are copies of one version, so one copy is kept by those keys
+    current = src.filter(F.col("dbt_valid_to").isNull())
+    full_reload(current, f"{work}/journal_lines", copies_by=["RECID", "dbt_valid_from"])
     loaded = spark.read.parquet(f"{work}/journal_lines")
     mark = loaded.agg(high_watermark(loaded, "MODIFIEDDATETIME").alias("m")).first()["m"]
     from tidemark.sources import files

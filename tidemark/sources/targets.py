@@ -81,8 +81,14 @@ def stage_batch(df: DataFrame, path: str, schema: str | None = None) -> int:
     return int(obs.get["rows"])
 
 
-def full_reload(df: DataFrame, path: str) -> None:
-    """Replace the whole target with ``df`` (also how hard deletes are picked up)."""
+def full_reload(df: DataFrame, path: str, copies_by: Sequence[str] | None = None) -> None:
+    """Replace the whole target with ``df`` (also how hard deletes are picked up).
+
+    ``copies_by`` names columns that identify a row when equal rows are known
+    to be copies; one copy of each is kept, comparing only those columns.
+    """
+    if copies_by:
+        df = df.dropDuplicates(list(copies_by))
     df.write.mode("overwrite").parquet(path)
 
 
@@ -172,26 +178,55 @@ class PartitionedTarget:
         (df.withColumn(PARTITION_COLUMN, self._part(df)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(self.path))
 
+    def merge_with_counts(self, batch: DataFrame, order_by: Sequence[str] | None = None):
+        """Upsert ``batch`` and count its rows, keys updated and keys inserted.
+
+        The counts compare the batch with the touched partitions only, since
+        a key can only live in its own partition; no other part of the table
+        is read.  Returns (touched partitions, counts row).
+        """
+        from tidemark.operators.incremental import merge_counts
+
+        tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
+        touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+        if self.exists():
+            current = self.spark.read.parquet(self.path).filter(F.col(PARTITION_COLUMN).isin(touched))
+        else:
+            current = batch.limit(0)
+        counts = merge_counts(current.select(*self.keys), batch, self.keys).first()
+        self.merge(batch, order_by=order_by, touched=touched)
+        return touched, counts
+
     def merge(self, batch: DataFrame, keys: Sequence[str] | None = None,
-              order_by: Sequence[str] | None = None) -> list[int]:
+              order_by: Sequence[str] | None = None, touched: list[int] | None = None,
+              newer_wins: bool = False) -> list[int]:
         """Upsert ``batch`` by the table's key; returns the partitions rewritten.
 
+        With ``newer_wins`` a batch row replaces a stored row only when it is
+        not older under ``order_by`` (NULL lowest).
+
         The touched partition numbers (at most one per batch key range or
         bucket) are the only values collected to the driver.
         """
-        from tidemark.operators.incremental import merge_upsert, one_row_per_key
+        from tidemark.operators.incremental import merge_newer, merge_upsert, one_row_per_key
 
+        if newer_wins and not order_by:
+            raise ValueError("newer_wins needs order_by")
         if keys is not None and list(keys) != self.keys:
             raise ValueError(f"target is keyed on {self.keys}, not {list(keys)}")
         batch = one_row_per_key(batch, self.keys, order_by)
         tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
-        touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+        if touched is None:
+            touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
         if not self.exists():
             self.replace(batch)
             return touched
         stored = self.spark.read.parquet(self.path)
         current = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
-        merged = merge_upsert(current, tagged, self.keys)
+        if newer_wins:
+            merged = merge_newer(current, tagged, self.keys, order_by)
+        else:
+            merged = merge_upsert(current, tagged, self.keys)
         (merged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
         return touched

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
-from tidemark.operators.incremental import merge_newer, merge_upsert
-from tidemark.sources.targets import VersionedTarget
+from tidemark.operators.incremental import merge_upsert
+from tidemark.sources.targets import PartitionedTarget, VersionedTarget
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -96,16 +96,15 @@ def stream_upsert(spark: SparkSession, landing: str, schema, checkpoint: str, ta
     """Keep a target holding the newest row per key while table files land in ``landing``.
 
     Each micro-batch keeps its newest row per key, which replaces the
-    target's row unless that one is newer (NULL orders lowest).  The result
-    does not depend on how files are cut into batches, and a replayed batch
-    changes nothing.  Returns the target.
+    target's row unless that one is newer (NULL orders lowest).  The target
+    is partitioned on its key, so a micro-batch rewrites only the
+    partitions it touches.  The result does not depend on how files are cut
+    into batches, and a replayed batch changes nothing.  Returns the target.
     """
-    target = VersionedTarget(spark, target_path)
-    empty = spark.createDataFrame([], schema)
+    target = PartitionedTarget(spark, target_path, keys)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        current = target.read() if target.current_path() else empty
-        target.write(merge_newer(current, batch, keys, order_cols))
+        target.merge(batch, order_by=order_cols, newer_wins=True)
 
     run_to_end(_file_stream(spark, landing, schema, files_per_batch), write, checkpoint, output_mode="append")
-    return target.read() if target.current_path() else empty
+    return target.read() if target.exists() else spark.createDataFrame([], schema)
