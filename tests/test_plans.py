@@ -43,3 +43,27 @@ def test_copy_metrics_is_one_projection(spark):
     raw = spark.read.parquet(f"{data_dir()}/copy_counters.parquet")
     plan = _plan(copy_metrics.copy_metrics(raw))
     assert "Exchange" not in plan and not [b for b in BANNED if b in plan]
+
+
+def test_derived_lookup_is_broadcast_after_measuring(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.relational import broadcast_measured, estimated_bytes, lookup
+
+    fact = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 7).alias("g"))
+    # a lookup built from in-memory rows and a join has no usable size estimate
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(7)], "g long, name string")
+    groups = spark.createDataFrame([(i, i % 3) for i in range(7)], "g2 long, bucket long")
+    derived = names.join(groups, F.col("g") == F.col("g2")).select(F.col("g").alias("__g"), "name", "bucket")
+    assert estimated_bytes(derived) > 64 * 1024 * 1024
+    plain = _plan(lookup(fact, derived, [("g", "__g")]))
+    assert "SortMergeJoin" in plain
+    measured = broadcast_measured(derived, str(tmp_path / "lookup"))
+    out = lookup(fact, measured, [("g", "__g")])
+    plan = _plan(out)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert out.count() == 1000 and out.filter(F.col("name").isNull()).count() == 0
+    # a lookup whose estimate is already small is broadcast without being stored
+    small = broadcast_measured(spark.read.parquet(str(tmp_path / "lookup")), str(tmp_path / "unused"))
+    assert "BroadcastHashJoin" in _plan(lookup(fact, small, [("g", "__g")]))
+    assert not (tmp_path / "unused").exists()

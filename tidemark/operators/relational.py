@@ -176,6 +176,22 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> Data
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
+def broadcast_measured(df: DataFrame, path: str, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast a derived lookup when its measured size is within ``max_bytes``.
+
+    A lookup built from joins or from in-memory rows carries no usable size
+    estimate, so the planner would shuffle the large side to meet it.  When
+    the estimate is above the limit, the lookup is stored once at ``path``
+    (a fresh folder under the shared work root) and read back: the size
+    check then rests on the stored files, and the stored copy also ends the
+    lookup's lineage.  A lookup that really is large stays a shuffled join.
+    """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    df.write.parquet(path)
+    return broadcast_if_small(df.sparkSession.read.parquet(path), max_bytes)
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add every column of a one-row relation to each row of ``df`` as a constant.
 
