@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import decode_flag, surrogate_key, unknown_member
-from tidemark.operators.relational import (bridge_rollup, broadcast_if_small, current_rows, latest_per_key,
+from tidemark.operators.relational import (bridge_rollup, broadcast_if_small, current_rows, latest_per_key, lookup,
                                            lookup_current)
 from tidemark.sources.tables import read_table
 
@@ -146,13 +146,21 @@ def vendor_voucher(lines: DataFrame, vendor_trans: DataFrame, voucher_links: Dat
     original = voucher_links.filter((F.col("recversion") == 1) & F.col("Voucher").startswith(prefix)).select(
         F.col("Voucher").alias("__o_voucher"), F.col("dataareaid").alias("__o_area"),
         F.col("vouchergroupid").alias("__o_group"), F.col("dbt_valid_to").alias("__o_to"))
-    out = lookup_current(direct, link, [("Bilagsnummer", "__l_voucher"), ("Selskab", "__l_area")], "__l_to")
-    out = lookup_current(out, original, [("__l_group", "__o_group"), ("__l_area", "__o_area")], "__o_to")
-    return (out.withColumn("KreditorBilagsnummer",
-                           F.coalesce(F.col("__vt_voucher"), F.col("__o_voucher"), F.lit("-1")))
+    # Links and originals are both voucher-sized, so they are joined to each other first and the
+    # lines meet them in one join on the same keys as the direct match (no second shuffle of the
+    # lines).  The version tests then act as two chained current-version lookups: a line whose
+    # matching links are all closed, or whose current link's originals are all closed, drops out.
+    chain = (link.withColumn("__l_hit", F.lit(True))
+             .join(original.withColumn("__o_hit", F.lit(True)),
+                   (F.col("__l_group") == F.col("__o_group")) & (F.col("__l_area") == F.col("__o_area")), "left"))
+    out = lookup(direct, chain, [("Bilagsnummer", "__l_voucher"), ("Selskab", "__l_area")])
+    current = F.col("__l_hit").isNull() | (F.col("__l_to").isNull()
+                                           & (F.col("__o_hit").isNull() | F.col("__o_to").isNull()))
+    return (out.filter(current)
+            .withColumn("KreditorBilagsnummer", F.coalesce(F.col("__vt_voucher"), F.col("__o_voucher"), F.lit("-1")))
             .withColumn("KreditorSelskab", F.coalesce(F.col("__vt_area"), F.col("__o_area")))
-            .drop("__vt_voucher", "__vt_area", "__l_voucher", "__l_area", "__l_group", "__l_to", "__o_voucher",
-                  "__o_area", "__o_group", "__o_to"))
+            .drop("__vt_voucher", "__vt_area", "__l_voucher", "__l_area", "__l_group", "__l_to", "__l_hit",
+                  "__o_voucher", "__o_area", "__o_group", "__o_to", "__o_hit"))
 
 
 def fact_ledger_postings(lines: DataFrame, entries: DataFrame, ledgers: DataFrame, periods: DataFrame,
