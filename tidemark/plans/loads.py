@@ -221,9 +221,12 @@ def table_marks(spark: SparkSession, state: DataFrame, sources: dict[str, DataFr
         else:
             parts.append(df.agg(high_watermark(df, col).alias("new_mark"))
                          .select(*base, "new_mark", F.lit(True).alias("column_found")))
-    schema = "__table string, __column string, new_mark timestamp_ntz, column_found boolean"
-    marks = spark.createDataFrame([], schema)
-    for part in parts:
+    if not parts:
+        return spark.createDataFrame([], "__table string, __column string, new_mark timestamp_ntz, "
+                                         "column_found boolean")
+    # Unioned from the aggregates themselves, so the planner sees one small row per table.
+    marks = parts[0]
+    for part in parts[1:]:
         marks = marks.unionByName(part)
     return marks
 
@@ -380,8 +383,7 @@ def load_backlog(spark: SparkSession, state: DataFrame, sources: dict[str, DataF
     """
     rows = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
             .select("TableID", "SourceTable", "WatermarkColumn", "WatermarkValue").collect())
-    schema = "TableID int, waiting bigint, newest timestamp_ntz"
-    parts = spark.createDataFrame([], schema)
+    aggs = []
     for row in rows:
         df = sources[row["SourceTable"]]
         col = resolve_column(df, row["WatermarkColumn"] or "")
@@ -389,9 +391,12 @@ def load_backlog(spark: SparkSession, state: DataFrame, sources: dict[str, DataF
             continue
         stored = ntz_lit(_text(row["WatermarkValue"] or dt.datetime.fromisoformat(FLOOR_MARK)))
         mark = F.col(col).cast("timestamp_ntz")
-        parts = parts.unionByName(df.agg(F.lit(row["TableID"]).cast("int").alias("TableID"),
-                                         F.count_if(mark > stored).alias("waiting"),
-                                         F.max(mark).alias("newest")))
+        aggs.append(df.agg(F.lit(row["TableID"]).cast("int").alias("TableID"),
+                           F.count_if(mark > stored).alias("waiting"), F.max(mark).alias("newest")))
+    # Unioned from the aggregates themselves, so the planner sees one small row per table.
+    parts = aggs[0] if aggs else spark.createDataFrame([], "TableID int, waiting bigint, newest timestamp_ntz")
+    for agg in aggs[1:]:
+        parts = parts.unionByName(agg)
     stored_mark = F.coalesce(F.col("WatermarkValue"), floor_mark())
     joined = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
               .join(parts, "TableID", "left"))
