@@ -51,3 +51,33 @@ def test_refresh_rewrites_only_requested_partitions_and_clears_empty_ones(spark)
         refresh_partitions(spark, fresh, path, "period", [], mode="full")
     with pytest.raises(ValueError):
         refresh_partitions(spark, fresh, path, "period", ["202611"], mode="sometimes")
+
+
+def test_stage_observes_rows_and_touched_partitions(spark):
+    root = tempfile.mkdtemp(prefix="target-")
+    target = PartitionedTarget(spark, os.path.join(root, "t"), ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    target.replace(spark.createDataFrame([(i, "old", t0) for i in range(30)], SCHEMA))
+    # made-up batch with a repeated key, a NULL key and keys in two ranges
+    batch = spark.createDataFrame([(3, "a", t0), (3, "b", t0 + dt.timedelta(hours=1)), (None, "n", t0),
+                                   (42, "c", t0)], SCHEMA)
+    rows, touched = target.stage(batch, os.path.join(root, "stage"))
+    assert (rows, touched) == (4, [0, 4])
+    staged = spark.read.parquet(os.path.join(root, "stage"))
+    observed, counts = target.merge_with_counts(staged, order_by=["ts"], touched=touched)
+    assert observed == touched
+    assert (counts["batch_rows"], counts["rows_updated"], counts["rows_inserted"]) == (4, 1, 2)
+    values = {r["RECID"]: r["v"] for r in target.read().collect()}
+    assert values[3] == "b" and values[42] == "c" and values[None] == "n" and len(values) == 32
+
+
+def test_null_key_rows_accumulate_across_merges(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    # made-up rows: NULL keys never match, so every merge adds its NULL-key rows
+    target.replace(spark.createDataFrame([(1, "a", t0), (None, "n1", t0)], SCHEMA))
+    target.merge(spark.createDataFrame([(None, "n2", t0), (2, "b", t0)], SCHEMA), order_by=["ts"])
+    target.merge(spark.createDataFrame([(3, "c", t0)], SCHEMA), order_by=["ts"])
+    assert sorted((r["RECID"] or -1, r["v"]) for r in target.read().collect()) == [
+        (-1, "n1"), (-1, "n2"), (1, "a"), (2, "b"), (3, "c")]

@@ -173,11 +173,14 @@ def catch_up(source: DataFrame, target: VersionedTarget | PartitionedTarget, key
             continue
         window = extract_increment(source, mark_col, ntz_lit(_text(lo)), ntz_lit(_text(hi)))
         stage = f"{stage_root}/step={k:05d}"
-        stage_batch(window, stage)
+        if isinstance(target, PartitionedTarget):
+            _, touched = target.stage(window, stage)
+        else:
+            stage_batch(window, stage)
         batch = spark.read.parquet(stage)
         order = [mark_col] + [c for c in (resolve_column(batch, t) for t in tie_break) if c]
         if isinstance(target, PartitionedTarget):
-            _, counts = target.merge_with_counts(batch, order_by=order)
+            _, counts = target.merge_with_counts(batch, order_by=order, touched=touched)
         else:
             before = target.read() if target.exists() else spark.createDataFrame([], source.schema)
             counts = merge_counts(before, batch, key_cols).first()

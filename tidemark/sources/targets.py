@@ -178,17 +178,31 @@ class PartitionedTarget:
         (df.withColumn(PARTITION_COLUMN, self._part(df)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(self.path))
 
-    def merge_with_counts(self, batch: DataFrame, order_by: Sequence[str] | None = None):
+    def stage(self, batch: DataFrame, path: str) -> tuple[int, list[int]]:
+        """Stage ``batch`` at ``path``; returns its row count and the partitions it touches.
+
+        Both are observed while the stage is written, so no extra pass over
+        the batch is needed to find the partitions a merge will rewrite.
+        """
+        obs = Observation("stage-partitions")
+        (batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self._part(batch)).alias("parts"))
+         .write.mode("overwrite").parquet(path))
+        return int(obs.get["rows"]), sorted(p for p in obs.get["parts"] if p is not None)
+
+    def merge_with_counts(self, batch: DataFrame, order_by: Sequence[str] | None = None,
+                          touched: list[int] | None = None):
         """Upsert ``batch`` and count its rows, keys updated and keys inserted.
 
         The counts compare the batch with the touched partitions only, since
         a key can only live in its own partition; no other part of the table
-        is read.  Returns (touched partitions, counts row).
+        is read.  ``touched`` may come from :meth:`stage`.  Returns (touched
+        partitions, counts row).
         """
         from tidemark.operators.incremental import merge_counts
 
-        tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
-        touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
+        if touched is None:
+            tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
+            touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
         if self.exists():
             current = self.spark.read.parquet(self.path).filter(F.col(PARTITION_COLUMN).isin(touched))
         else:
@@ -222,7 +236,9 @@ class PartitionedTarget:
             self.replace(batch)
             return touched
         stored = self.spark.read.parquet(self.path)
-        current = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
+        # NULL keys never match, yet their rows share one partition, which a batch with a NULL key
+        # rewrites: read it as well, so the rows already stored there are kept.
+        current = stored.filter(F.col(PARTITION_COLUMN).isin(touched) | F.col(PARTITION_COLUMN).isNull())
         if newer_wins:
             merged = merge_newer(current, tagged, self.keys, order_by)
         else:
