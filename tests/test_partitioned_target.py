@@ -81,3 +81,17 @@ def test_null_key_rows_accumulate_across_merges(spark):
     target.merge(spark.createDataFrame([(3, "c", t0)], SCHEMA), order_by=["ts"])
     assert sorted((r["RECID"] or -1, r["v"]) for r in target.read().collect()) == [
         (-1, "n1"), (-1, "n2"), (1, "a"), (2, "b"), (3, "c")]
+
+
+def test_target_replaced_with_no_rows_takes_a_first_merge(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    target.replace(spark.createDataFrame([], SCHEMA))
+    assert not target.exists()
+    # made-up first batch with a repeated key
+    batch = spark.createDataFrame([(5, "a", t0), (5, "b", t0 + dt.timedelta(hours=1)), (25, "c", t0)], SCHEMA)
+    touched, counts = target.merge_with_counts(batch, order_by=["ts"])
+    assert touched == [0, 2] and (counts["rows_inserted"], counts["rows_updated"]) == (2, 0)
+    assert target.exists()
+    assert sorted((r["RECID"], r["v"]) for r in target.read().collect()) == [(5, "b"), (25, "c")]

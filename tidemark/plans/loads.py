@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,29 +106,47 @@ def outcomes_frame(spark: SparkSession, outcomes: Sequence[LoadOutcome]) -> Data
 
 
 def load_all(spark: SparkSession, state: DataFrame, sources: dict[str, DataFrame],
-             targets: dict[str, VersionedTarget | PartitionedTarget], work: str, as_of: str) -> DataFrame:
+             targets: dict[str, VersionedTarget | PartitionedTarget], work: str, as_of: str,
+             concurrency: int = 10) -> DataFrame:
     """Run the incremental load for every active registered table with a source.
 
-    Tables run in ``LoadPriority`` then ``SourceTable`` order; one table's
-    failure is recorded and does not stop the others.  Returns the updated
-    load state (all registry rows).
+    Up to ``concurrency`` tables load at once: each load is its own chain
+    of Spark jobs on its own stage and target, submitted from a thread of
+    this session, so small tables do not wait behind large ones and the
+    cluster's slots are shared between them; registry rows naming the same
+    source table run in turn.  Outcomes are recorded in
+    ``LoadPriority`` then ``SourceTable`` order; one table's failure is
+    recorded and does not stop the others.  Returns the updated load state
+    (all registry rows).
     """
     pending = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
                .select("SourceSchema", "SourceTable", "WatermarkColumn", "WatermarkValue",
                        key_list("PrimaryKeyColumns").alias("keys"))
                .orderBy("LoadPriority", "SourceTable", "SourceSchema").collect())
-    outcomes = []
-    for row in pending:
+
+    def load(row) -> LoadOutcome:
         stored = row["WatermarkValue"] or dt.datetime.fromisoformat(FLOOR_MARK)
         try:
-            outcome = incremental_load(sources[row["SourceTable"]], targets[row["SourceTable"]], row["keys"],
-                                       row["WatermarkColumn"], stored, f"{work}/stage/{row['SourceTable']}_Stage",
-                                       schema=row["SourceSchema"], table=row["SourceTable"])
+            return incremental_load(sources[row["SourceTable"]], targets[row["SourceTable"]], row["keys"],
+                                    row["WatermarkColumn"], stored, f"{work}/stage/{row['SourceTable']}_Stage",
+                                    schema=row["SourceSchema"], table=row["SourceTable"])
         except Exception as exc:  # a failing table is recorded, the others go on
             message = f"{type(exc).__name__}: {exc}".strip() or "load failed"
-            outcome = LoadOutcome(row["SourceSchema"], row["SourceTable"], changed=True, succeeded=False,
-                                  error=message[:st.MAX_ERROR_LENGTH])
-        outcomes.append(outcome)
+            return LoadOutcome(row["SourceSchema"], row["SourceTable"], changed=True, succeeded=False,
+                               error=message[:st.MAX_ERROR_LENGTH])
+
+    # Rows naming the same source table share its stage and target, so they run in turn.
+    groups: dict[str, list[int]] = {}
+    for i, row in enumerate(pending):
+        groups.setdefault(row["SourceTable"], []).append(i)
+    outcomes: list[LoadOutcome | None] = [None] * len(pending)
+
+    def load_group(indexes: list[int]) -> None:
+        for i in indexes:
+            outcomes[i] = load(pending[i])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        list(pool.map(load_group, groups.values()))
     return st.apply_outcomes(state, outcomes_frame(spark, outcomes), as_of)
 
 

@@ -10,6 +10,7 @@ the same target.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -76,7 +77,7 @@ def stage_batch(df: DataFrame, path: str, schema: str | None = None) -> int:
         spark = df.sparkSession
         fields = spark.createDataFrame([], schema).schema.fields
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
-    obs = Observation("stage")
+    obs = Observation(f"stage-{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
 
@@ -128,7 +129,7 @@ def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str,
     else:
         rows = df.filter(F.col(by).isin(requested))
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    obs = Observation("refresh")
+    obs = Observation(f"refresh-{uuid.uuid4().hex}")
     (rows.observe(obs, F.collect_set(F.col(by)).alias("written"))
      .write.mode("overwrite").partitionBy(by).parquet(path))
     written = set(obs.get["written"] or [])
@@ -168,7 +169,11 @@ class PartitionedTarget:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("bigint")
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        """Whether the table holds data: replacing it with no rows writes no partition folders."""
+        if not files.exists(self.spark, self.path):
+            return False
+        return any(folder and name.startswith(f"{PARTITION_COLUMN}=")
+                   for name, folder in files.list_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(PARTITION_COLUMN)
@@ -184,7 +189,7 @@ class PartitionedTarget:
         Both are observed while the stage is written, so no extra pass over
         the batch is needed to find the partitions a merge will rewrite.
         """
-        obs = Observation("stage-partitions")
+        obs = Observation(f"stage-partitions-{uuid.uuid4().hex}")
         (batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self._part(batch)).alias("parts"))
          .write.mode("overwrite").parquet(path))
         return int(obs.get["rows"]), sorted(p for p in obs.get["parts"] if p is not None)
