@@ -63,8 +63,8 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return known
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every word, A-Z taken as a-z, and each row's offsets among them.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word (of its first ``most`` bytes), A-Z taken as a-z, and each row's offsets among them.
 
     Words are runs of bytes other than space and the controls 0x09 to 0x0D; they end with their row.
     """
@@ -94,7 +94,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         begin, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_LOWER[piece] * powers(_BASE, len(piece))[:len(piece)], out=sums[1:])
-        found.append(mix((sums[stop] - sums[begin]) * powers(_INVERSE, len(piece) + 1)[begin]))
+        found.append(mix((sums[np.minimum(stop, begin + most)] - sums[begin]) * powers(_INVERSE, len(piece) + 1)[begin]))
         starts.append(begin + at)
         at = end
     if not found:
