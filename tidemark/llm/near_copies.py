@@ -160,6 +160,28 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
                         component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                        text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, less all but one of each group of near copies.
+
+    The document with the smallest id stays. Of rows that repeat both id and text, one stays.
+    """
+    ids = docs.select(F.col(id_column).alias("id"))
+    copies = near_copies(docs, words, percent, id_column, text_column).where("not kept").select(
+        F.col("doc_id").alias("id")).distinct()
+    folder = new_work_dir(docs.sparkSession, "near-copies")
+    copies.write.parquet(f"{folder}/copies")
+    copies = docs.sparkSession.read.parquet(f"{folder}/copies")
+    left = docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies,
+                     docs[id_column] == copies["id"], "left_anti")
+    twice = ids.groupBy("id").count().where("count > 1").select("id")
+    if twice.isEmpty():
+        return left
+    again = left.join(twice, left[id_column].eqNullSafe(twice["id"]), "left_semi")
+    return (left.join(twice, left[id_column].eqNullSafe(twice["id"]), "left_anti")
+            .unionByName(again.dropDuplicates([id_column, text_column])))
+
+
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents: runs of three words, 85 % in common."""
     return near_copies(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=85)

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.llm.text_arrays import byte_column, text_slices, word_hashes
 from tidemark.session import new_work_dir
@@ -120,15 +119,13 @@ def measured(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return source.mapInArrow(work, "id long, stats array<double>")
 
 
-def with_quality(docs: DataFrame, model: Discriminant, text_column: str = "text", name: str = "quality_score") -> DataFrame:
-    """All columns and rows of ``docs`` with a score of 0 to 1, higher for texts that look well labelled."""
+def good_documents(docs: DataFrame, model: Discriminant, text_column: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_column):
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(model.scores(statistics(batch.column(text_column))))],
-                [*batch.schema.names, name])
+            yield batch.filter(pa.array(model.scores(statistics(batch.column(text_column))) >= least))
 
-    return docs.mapInArrow(work, T.StructType([*docs.schema, T.StructField(name, T.DoubleType())]))
+    return docs.mapInArrow(work, docs.schema)
 
 
 def held_out(id_column: str = "doc_id"):
@@ -141,6 +138,15 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~held_out()).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
 
 
+def fit_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  ) -> tuple[Discriminant, DataFrame]:
+    """Learn from ``labels`` (``id``, ``label``); also each document's stored ``id`` and ``stats``."""
+    folder = f"{new_work_dir(docs.sparkSession, 'quality')}/stats"
+    measured(docs, id_column, text_column).write.parquet(folder)
+    stats = docs.sparkSession.read.parquet(folder)
+    return train(stats, labels), stats
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Learn from the ``labels`` (``id``, ``label``) and score every row: ``doc_id``, ``score``.
@@ -148,10 +154,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     A null text counts as empty, and empty texts get a score too. Repeated rows are scored alike; a label
     repeated for an id counts as often. An empty table gives no rows. Other columns are left out.
     """
-    folder = f"{new_work_dir(docs.sparkSession, 'quality')}/stats"
-    measured(docs, id_column, text_column).write.parquet(folder)
-    stats = docs.sparkSession.read.parquet(folder)
-    model = train(stats, labels)
+    model, stats = fit_documents(docs, labels, id_column, text_column)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,8 +20,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.text_arrays import byte_column, mix, powers, text_slices
 from tidemark.session import new_work_dir
@@ -233,43 +234,69 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     return spans.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document with what is left of its text: ``doc_id``, ``kept`` (bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
-
-    Every byte goes that any repeated passage covers, wherever its other copy is, also in the same document.
-    Passages are judged on the given texts and never reach over the end of one. Null and empty texts have no
-    bytes. Repeated rows are copies of each other. An empty table gives no rows. Other columns are left out.
-    """
+def with_spans(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
+    """``id``, ``text``, the given other columns, and ``spans`` of repeated passages or null."""
     spark = docs.sparkSession
     source = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-1).cast("long")).alias("id"),
-                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+                         F.coalesce(F.col(text_column), F.lit("")).alias("text"), *others)
     source = source.withColumn("mark", F.xxhash64("text"))
     folder = f"{new_work_dir(spark, 'repeats')}/spans"
-    repeated_spans(source).write.parquet(folder)
+    repeated_spans(source.select("id", "mark", "text")).write.parquet(folder)
     spans = spark.read.parquet(folder)
     size = spans.agg(F.sum(F.size("spans") * 16 + 32)).first()[0] or 0
+    return source.join(bounded(spans, size), ["id", "mark"], "left").drop("mark")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def cut(text: str, spans: list[dict] | None) -> tuple[bytes, int, int, int]:
+    """What is left of a text, its bytes, the bytes removed and how many runs these were."""
+    data, kept, at, count = text.encode(), [], 0, 0
+    for start, end in sorted((span["start"], span["end"]) for span in spans or []):
+        if start > at or not count:
+            kept.append(data[at:start])
+            count += 1
+        at = max(at, end)
+    left = b"".join([*kept, data[at:]])
+    return left, len(data), len(data) - len(left), count
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document with what is left of its text: ``doc_id``, ``kept`` (bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
+
+    Every byte goes that any repeated passage covers, wherever its other copy is, also in the same document.
+    Passages are judged on the given texts and never reach over the end of one. Null and empty texts have no
+    bytes. Repeated rows are copies of each other. A null id becomes -1. An empty table gives no rows. Other
+    columns are left out.
+    """
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            rows = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                data, kept, at, count = text.encode(), [], 0, 0
-                for span in sorted((s["start"], s["end"]) for s in spans or []):
-                    if span[0] > at or not count:
-                        kept.append(data[at:span[0]])
-                        count += 1
-                    at = max(at, span[1])
-                kept = b"".join([*kept, data[at:]])
-                rows.append((kept, len(data), len(data) - len(kept), count))
-            kept, *numbers = zip(*rows)
+            kept, *numbers = zip(*map(cut, batch.column("text").to_pylist(), batch.column("spans").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), *map(pa.array, numbers)],
                                              ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = source.join(bounded(spans, size), ["id", "mark"], "left").select("id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return with_spans(docs, id_column, text_column).select("id", "text", "spans").mapInArrow(
+        work, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+
+
+def cut_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with repeated passages cut from their texts.
+
+    A character of which only some bytes are left goes as well. A null text becomes empty.
+    """
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = [cut(*pair)[0].decode(errors="ignore")
+                     for pair in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
+            yield pa.record_batch({"rest": batch.column("rest"), "text": pa.array(texts, pa.string())})
+
+    others = [c for c in docs.columns if c != text_column]
+    rest = F.struct(*[F.col(f"`{c}`") for c in others])
+    found = with_spans(docs, id_column, text_column, rest.alias("rest")).select("rest", "text", "spans")
+    schema = T.StructType([found.schema["rest"], T.StructField("text", T.StringType())])
+    return found.mapInArrow(work, schema).select(
+        *[F.col("text").alias(c) if c == text_column else F.col(f"rest.`{c}`") for c in docs.columns])
 
 
 def run_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without repeated passages; the rest of each text as a digest."""
-    cut = without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,6 +21,9 @@ KINDS = {
 #: From so many owners on, a value is an example and not a live credential.
 EXAMPLE_OWNERS = 5
 
+#: Documents with live credentials are broadcast to the texts up to this many; above it, both are shuffled.
+BROADCAST_ROWS = 200_000
+
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
@@ -76,7 +79,7 @@ def judged(spanned: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
                  repository_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """One row per document with its credentials: ``doc_id`` and ``spans``.
+    """One row per document with its credentials: ``doc_id``, ``mark`` (a hash of the text) and ``spans``.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` (its place in ``KINDS``), and the
     numbers of ``owners`` and ``repositories`` that have its value anywhere. Null and empty texts have no
@@ -85,14 +88,15 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spark = docs.sparkSession
     folder = f"{new_work_dir(spark, 'secrets')}/spans"
     docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("doc_id"),
+                F.xxhash64(text_column).alias("mark"),
                 F.col(owner_column).cast("string").alias("owner"),
                 F.to_json(F.array(*[F.col(c).cast("string") for c in repository_columns])).alias("repository"),
                 all_spans(F.col(text_column)).alias("spans")).write.parquet(folder)
     spanned = spark.read.parquet(folder)
     found = judged(spanned.where(F.size("spans") > 0))
     bare = spanned.where(F.size("spans") == 0).select(
-        "doc_id", F.array().cast(found.schema["spans"].dataType).alias("spans"))
-    return spanned.select("row", "doc_id").join(found, "row").select("doc_id", "spans").unionByName(bare)
+        "doc_id", "mark", F.array().cast(found.schema["spans"].dataType).alias("spans"))
+    return spanned.select("row", "doc_id", "mark").join(found, "row").select("doc_id", "mark", "spans").unionByName(bare)
 
 
 def live(span: Column) -> Column:
@@ -113,6 +117,19 @@ def redacted(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     return F.aggregate(F.filter(spans, live), start, step, rest)
 
 
+def without_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **columns) -> DataFrame:
+    """All rows and columns of ``docs`` with a mask in place of live credentials; examples stay."""
+    spark = docs.sparkSession
+    folder = f"{new_work_dir(spark, 'secrets')}/live"
+    found = find_secrets(docs, id_column, text_column, **columns).where(F.exists("spans", live))
+    found.dropDuplicates(["doc_id", "mark"]).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    found = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    same = docs[id_column].cast("long").eqNullSafe(found["doc_id"]) & (F.xxhash64(docs[text_column]) == found["mark"])
+    text = F.when(found["spans"].isNull(), docs[text_column]).otherwise(redacted(docs[text_column], found["spans"]))
+    return docs.join(found, same, "left").select(*[text.alias(c) if c == text_column else docs[c] for c in docs.columns])
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of all spans, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
