@@ -121,3 +121,10 @@ def test_column_conventions(spark):
     assert r["overflow"] is None and r["p"] == Decimal("12.50") and r["h"] == 1
     assert (r["l1"], r["l2"], r["l3"], r["l4"]) == (123, 0, 123, -1)
     assert r["k1"] == r["k2"]
+
+
+def test_counters_are_cut_and_never_stop_the_job(spark):
+    # made-up counter texts
+    given = ["0.9999999", "-0.9999999", "1e40", "12.9e1", "99999999999999999999", "9007199254740993"]
+    found = spark.createDataFrame([(t,) for t in given], "t string").select(lenient_long("t")).collect()
+    assert [r[0] for r in found] == [0, 0, 0, 129, 0, 9007199254740993]

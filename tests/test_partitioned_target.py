@@ -7,11 +7,12 @@ from tidemark.sources.targets import PARTITION_COLUMN, PartitionedTarget
 SCHEMA = "RECID long, v string, ts timestamp_ntz"
 
 
-def _files(path):
+def _files(target):
+    """The files that readers see, by partition."""
     out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith(PARTITION_COLUMN):
-            out[d] = sorted(f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet"))
+    for name in target.read().inputFiles():
+        version, part, file = name.split("/")[-3:]
+        out.setdefault(part, set()).add(f"{version}/{file}")
     return out
 
 
@@ -20,12 +21,12 @@ def test_merge_rewrites_only_touched_ranges(spark):
     target = PartitionedTarget(spark, path, ["RECID"], width=10)
     t0 = dt.datetime(2026, 1, 1)
     target.replace(spark.createDataFrame([(i, "old", t0) for i in range(40)], SCHEMA))
-    before = _files(path)
+    before = _files(target)
     # made-up batch: one update in range 1 and one new key in a new range
     batch = spark.createDataFrame([(15, "new", t0), (15, "newer", t0 + dt.timedelta(days=1)), (95, "ins", t0)],
                                   SCHEMA)
     touched = target.merge(batch, order_by=["ts"])
-    after = _files(path)
+    after = _files(target)
     assert touched == [1, 9]
     assert after[f"{PARTITION_COLUMN}=0"] == before[f"{PARTITION_COLUMN}=0"]
     assert after[f"{PARTITION_COLUMN}=2"] == before[f"{PARTITION_COLUMN}=2"]
@@ -95,3 +96,34 @@ def test_target_replaced_with_no_rows_takes_a_first_merge(spark):
     assert touched == [0, 2] and (counts["rows_inserted"], counts["rows_updated"]) == (2, 0)
     assert target.exists()
     assert sorted((r["RECID"], r["v"]) for r in target.read().collect()) == [(5, "b"), (25, "c")]
+
+
+def test_stop_before_the_switch_leaves_the_table_and_a_rerun_completes_it(spark, monkeypatch):
+    import pytest
+    from tidemark.sources import files
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    target.replace(spark.createDataFrame([(i, "old", t0) for i in range(20)], SCHEMA))
+    batch = spark.createDataFrame([(5, "new", t0), (25, "ins", t0)], SCHEMA)  # made-up batch
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "write_text", stop)
+        target.merge(batch, order_by=["ts"])
+    assert {r["v"] for r in target.read().collect()} == {"old"} and target.read().count() == 20
+    target.merge(batch, order_by=["ts"])
+    rows = {r["RECID"]: r["v"] for r in target.read().collect()}
+    assert len(rows) == 21 and rows[5] == "new" and rows[25] == "ins" and rows[6] == "old"
+
+
+def test_every_null_key_row_of_a_batch_is_kept(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    target.replace(spark.createDataFrame([(1, "a", t0)], SCHEMA))
+    # made-up batch: two rows without a key
+    target.merge(spark.createDataFrame([(None, "n1", t0), (None, "n2", t0)], SCHEMA), order_by=["ts"])
+    assert sorted(r["v"] for r in target.read().collect()) == ["a", "n1", "n2"]

@@ -161,12 +161,15 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def lenient_long(col: Column | str) -> Column:
-    """Read a counter text leniently: a finite decimal number truncated toward zero, else 0."""
+    """Read a counter text leniently: a decimal number truncated toward zero, else 0, as for one too large."""
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    number = F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("decimal(38,6)"))
-    number = F.coalesce(number, F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double")).cast("decimal(38,6)"))
-    return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    numeric = trimmed.rlike(_NUMBER)
+    # Plain digits are cut at the point as text; only exponents need a double, which is exact enough to cut.
+    whole = F.when(numeric & ~trimmed.rlike("[eE]"), F.regexp_replace(trimmed, r"\..*$", "").try_cast("bigint"))
+    scaled = F.when(numeric & trimmed.rlike("[eE]"), trimmed.try_cast("double"))
+    cut = F.when(F.abs(scaled) < 9.2e18, F.signum(scaled) * F.floor(F.abs(scaled))).try_cast("bigint")
+    return F.coalesce(whole, cut, F.lit(0).cast("bigint"))
 
 
 def blank_to_null(col: Column | str) -> Column:

@@ -80,11 +80,14 @@ def one_row_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[st
     lowest); rows tying on every order column must be identical.  Without
     it, a batch holding any key twice is rejected with
     :class:`DuplicateKeyError`; the check is one aggregate whose single
-    count reaches the driver.
+    count reaches the driver.  A NULL in a key matches nothing, so every row
+    with one stays.
     """
+    unmatched = F.exists(F.array(*[F.col(k).isNull() for k in keys]), lambda null: null)
     if order_by:
-        return newest_by_key(batch, keys, order_by)
-    dup = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        lone = F.when(unmatched, F.monotonically_increasing_id())
+        return newest_by_key(batch.withColumn("__lone", lone), [*keys, "__lone"], order_by).drop("__lone")
+    dup = (batch.filter(~unmatched).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
            .agg(F.count(F.lit(1)).alias("dups")).first())
     if dup and dup["dups"]:
         raise DuplicateKeyError(f"{dup['dups']} key(s) occur more than once in the batch and no order is given")
@@ -152,7 +155,7 @@ def merge_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_
     compare as a tuple with NULL lowest.  Replaying a batch changes nothing.
     """
     keys = list(keys)
-    batch = newest_by_key(batch, keys, order_cols)
+    batch = one_row_per_key(batch, keys, order_cols)
     rest = [c for c in target.columns if c not in keys]
     b = batch.select(*keys, *[F.col(c).alias(f"__b_{c}") for c in rest], F.lit(True).alias("__hit"))
     joined = target.join(b, keys, "left")

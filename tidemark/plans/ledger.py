@@ -198,7 +198,7 @@ def fact_ledger_postings(lines: DataFrame, entries: DataFrame, ledgers: DataFram
         surrogate_key("Momsretning").alias("DimMomsretningId"),
         surrogate_key("Momsgruppe").alias("DimMomsgruppeId"),
         surrogate_key("Varemomsgruppe").alias("DimVaremomsgruppeId"),
-        hierarchy.alias("DimForcaAfdelingshierarkiId"),
+        hierarchy.alias("DimAfdelingshierarkiId"),
         surrogate_key("MainAccount").alias("DimFinansSumkontoId"),
         surrogate_key("KreditorBilagsnummer", "KreditorSelskab").alias("DimKreditorId"),
         F.col("Bogfoeringsdato").alias("DimBogfoeringsDatoId"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -80,7 +81,7 @@ def validate_row_counts(spark: SparkSession, pairs: dict[str, tuple[Reader, Read
     return results
 
 
-def column_sums(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def column_sums(df: DataFrame, columns: Sequence[str]) -> dict[str, Decimal | float | None]:
     """Exact sums (NULL as 0) of the named columns in one scan; a missing column maps to None."""
     found = {c: resolve_column(df, c) for c in columns}
     present = {c: f for c, f in found.items() if f is not None}
@@ -93,10 +94,10 @@ def column_sums(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None
                 total = F.sum(F.coalesce(value, F.lit(0)))
             else:
                 total = F.sum(F.coalesce(value.cast("double"), F.lit(0.0)))
-            aggs.append(total.cast("double").alias(f"s{i}"))
+            aggs.append(total.alias(f"s{i}"))
         row = df.agg(*aggs).first()
         for i, c in enumerate(present):
-            sums[c] = float(row[f"s{i}"]) if row[f"s{i}"] is not None else 0.0
+            sums[c] = row[f"s{i}"] if row[f"s{i}"] is not None else 0.0
     return sums
 
 
@@ -127,8 +128,10 @@ def validate_checksums(spark: SparkSession, pairs: dict[str, tuple[Reader, Reade
                 s = b = diff = None
                 match = False
             else:
-                diff = abs(s - b)
-                match = diff < tolerance
+                # Decimal sums are compared as they are: near 10^15 a double no longer has the cents.
+                gap = abs(s - b) if type(s) is type(b) else abs(Decimal(s) - Decimal(b))
+                match = gap < (Decimal(str(tolerance)) if isinstance(gap, Decimal) else tolerance)
+                s, b, diff = float(s), float(b), float(gap)
             rows.append((_id(run_id, "checksum", table, c), run_id, table, c, s, b, diff, match, stamp))
     results = spark.createDataFrame(rows, LOG_SCHEMAS[CHECKSUM_LOG])
     if log_root is not None:

@@ -6,6 +6,8 @@ always read and written by Spark tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,13 +39,19 @@ def list_names(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers and notes), replacing it."""
+    """Write a small text file (markers and notes), replacing it in one step: readers see the old or the new text."""
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fresh = hadoop.Path(p.getParent(), f"_{uuid.uuid4().hex}.tmp")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -54,7 +54,7 @@ def _copy_one(spark: SparkSession, table: str, reader: Callable[[], DataFrame],
         rows_read = rows_copied = 0
         seconds = int(round(time.monotonic() - started))
         read_mb = written_mb = throughput = 0.0
-        status, error = "Failed", (f"{type(exc).__name__}: {exc}"[:4000] or "copy failed")
+        status, error = "Failed", f"{type(exc).__name__}: {exc}"
     end = as_of
     start = as_of - dt.timedelta(seconds=seconds)
     return (log_id, run_id, pipeline, schema, table, rows_read, rows_copied, float(read_mb), float(written_mb),

@@ -10,6 +10,7 @@ the same target.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -149,10 +150,12 @@ class PartitionedTarget:
     With a single integral key the partitions are key ranges of ``width``
     (record ids grow, so new rows and recent changes cluster in the newest
     ranges); otherwise they are ``buckets`` hash buckets of the key.  A merge
-    reads only the touched partitions (partition pruning), merges them with
-    the batch and replaces exactly those partitions with a dynamic
-    partition overwrite, which stages the new files and swaps them in at
-    commit, so untouched partitions keep their files.
+    reads only the touched partitions, merges them with the batch and writes
+    them to a new version folder.  A small pointer file names the version of
+    every partition; it is replaced in one step once all new files are
+    written.  A job stopped before that leaves the table as it was, so a rerun
+    gives the same rows, and untouched partitions keep their files.  Replaced
+    versions stay on disk for readers that still use them.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], width: int = 1_000_000,
@@ -168,20 +171,33 @@ class PartitionedTarget:
             return F.floor(F.col(self.keys[0]) / F.lit(self.width)).cast("bigint")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("bigint")
 
+    def _versions(self) -> dict[str, str]:
+        """The version folder that holds each partition now, by partition folder."""
+        text = files.read_text(self.spark, f"{self.path}/_CURRENT")
+        return json.loads(text) if text else {}
+
+    def _stored(self) -> DataFrame:
+        folders = [f"{self.path}/{version}/{part}" for part, version in sorted(self._versions().items())]
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("version")
+
+    def _write(self, df: DataFrame, kept: dict[str, str]) -> None:
+        """Write partitions as a new version, then point to them and to the ``kept`` ones."""
+        version = f"version={uuid.uuid4().hex}"
+        df.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{version}")
+        written = [name for name, folder in files.list_names(self.spark, f"{self.path}/{version}")
+                   if folder and name.startswith(f"{PARTITION_COLUMN}=")]
+        files.write_text(self.spark, f"{self.path}/_CURRENT", json.dumps(kept | dict.fromkeys(written, version)))
+
     def exists(self) -> bool:
-        """Whether the table holds data: replacing it with no rows writes no partition folders."""
-        if not files.exists(self.spark, self.path):
-            return False
-        return any(folder and name.startswith(f"{PARTITION_COLUMN}=")
-                   for name, folder in files.list_names(self.spark, self.path))
+        """Whether the table holds data: replacing it with no rows leaves no partitions."""
+        return bool(self._versions())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(PARTITION_COLUMN)
+        return self._stored().drop(PARTITION_COLUMN)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        (df.withColumn(PARTITION_COLUMN, self._part(df)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(self.path))
+        self._write(df.withColumn(PARTITION_COLUMN, self._part(df)), {})
 
     def stage(self, batch: DataFrame, path: str) -> tuple[int, list[int]]:
         """Stage ``batch`` at ``path``; returns its row count and the partitions it touches.
@@ -209,7 +225,7 @@ class PartitionedTarget:
             tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
             touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
         if self.exists():
-            current = self.spark.read.parquet(self.path).filter(F.col(PARTITION_COLUMN).isin(touched))
+            current = self._stored().filter(F.col(PARTITION_COLUMN).isin(touched))
         else:
             current = batch.limit(0)
         counts = merge_counts(current.select(*self.keys), batch, self.keys).first()
@@ -240,7 +256,7 @@ class PartitionedTarget:
         if not self.exists():
             self.replace(batch)
             return touched
-        stored = self.spark.read.parquet(self.path)
+        stored = self._stored()
         # NULL keys never match, yet their rows share one partition, which a batch with a NULL key
         # rewrites: read it as well, so the rows already stored there are kept.
         current = stored.filter(F.col(PARTITION_COLUMN).isin(touched) | F.col(PARTITION_COLUMN).isNull())
@@ -248,6 +264,5 @@ class PartitionedTarget:
             merged = merge_newer(current, tagged, self.keys, order_by)
         else:
             merged = merge_upsert(current, tagged, self.keys)
-        (merged.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.path))
+        self._write(merged.select(*stored.columns), self._versions())
         return touched
