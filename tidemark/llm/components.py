@@ -22,6 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "components")
     a, b = edges.columns
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("id"), F.least(a, b).alias("to"))
+    links.distinct().write.parquet(f"{folder}/edges")  # every round reads its links more than once
+    links = spark.read.parquet(f"{folder}/edges")
     for turn in count():
         both = links.union(links.select(F.col("to"), F.col("id")))
         least = both.groupBy("id").agg(F.least(F.min("to"), F.col("id")).alias("least"))

@@ -138,7 +138,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
 
     banded = sets.select("id", F.explode("bands").alias("band"))
     lowest = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(banded.join(lowest, "band").select("id", "least").distinct())
+    families = connected_components(banded.join(lowest, "band").select("id", "least"))
     sized = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), "blocks")
     families.join(sized, "component").select("id", "component", "blocks", own.alias("block")).write.parquet(
@@ -151,7 +151,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: s
                .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
                        "id", "text", "print")
                .repartition("group").sortWithinPartitions("group"))
-    components = connected_components(linked(members, words, percent).distinct())
+    components = connected_components(linked(members, words, percent))
 
     classes = sets.join(components, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     found = signed.select("id", "size", "print").join(classes, "print", "left")
