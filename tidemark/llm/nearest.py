@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.vectors import best, matrix, ranked, usable
+from tidemark.session import new_work_dir
 
 #: Vectors that the tree is fitted on at most, in the order of a hash of their ids, and those in a leaf.
 SAMPLE_ROWS, LEAF_ROWS, BRANCHES = 50_000, 100, 8
@@ -51,22 +52,22 @@ class Tree:
             self.leaf[node], self.leaves = self.leaves, self.leaves + 1
         return node
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        queue, found = [(0.0, 0)], []
+    def distances(self, queries: np.ndarray) -> list[list[float]]:
+        """How far each query is from each node's centre, squared, less the query's own square."""
+        centres = np.stack(self.centres)
+        return ((centres ** 2).sum(axis=1) - 2 * queries @ centres.T).tolist()
+
+    def visits(self, distances: list[float], most: int) -> list[int]:
+        """The first ``most`` leaves for a query's distances, best bin first."""
+        queue, found = [(distances[0], 0)], []
         while queue and len(found) < most:
             node = heapq.heappop(queue)[1]
             if not self.children[node]:
                 found.append(self.leaf[node])
-            for child, distance in zip(self.children[node], self.distances(node, query)):
-                heapq.heappush(queue, (distance, child))
+            for child in self.children[node]:
+                heapq.heappush(queue, (distances[child], child))
         return found
 
-    def distances(self, node: int, query: np.ndarray) -> list[float]:
-        if not self.children[node]:
-            return []
-        return ((np.stack([self.centres[c] for c in self.children[node]]) - query) ** 2).sum(axis=1).tolist()
-
     def home(self, rows: np.ndarray) -> np.ndarray:
         """The leaf that each row falls into, always following the nearest centre."""
         found, open_nodes = np.zeros(len(rows), int), [(0, np.arange(len(rows)))]
@@ -95,20 +96,35 @@ def split(rows: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
 
 
 def calibrated(tree: Tree, rows: np.ndarray, count: int) -> int:
-    """How many leaves to visit: doubled, from one, until sample queries find enough true neighbours."""
-    homes, trials = tree.home(rows), rows[:TRIALS]
-    truth = []
-    for place, products in enumerate(trials @ rows.T):
-        products[place] = -np.inf
-        truth.append(np.argpartition(-products, min(count, len(rows)) - 1)[:count])
-    order = [np.argsort(np.argsort(np.array(tree.visits(row, tree.leaves)))) for row in trials]
-    depths = np.concatenate([own[homes[near]] for own, near in zip(order, truth)])
+    """How many leaves to visit: widened by a quarter, from one, until sample queries find enough true neighbours."""
+    homes, depths = tree.home(rows), []
+    for at in range(0, min(TRIALS, len(rows)), 50):
+        trials = rows[at:min(at + 50, TRIALS)]
+        for place, (products, distances) in enumerate(zip(trials @ rows.T, tree.distances(trials)), at):
+            products[place] = -np.inf
+            near = np.argpartition(-products, min(count, len(rows)) - 1)[:count]
+            depths.append(np.argsort(tree.visits(distances, tree.leaves))[homes[near]])
     most = 1
-    while most < tree.leaves and (depths < most).mean() < RECALL:
-        most = min(tree.leaves, most * 2)
+    while most < tree.leaves and (np.concatenate(depths) < most).mean() < RECALL:
+        most = min(tree.leaves, most + -(-most // 4))
     return most
 
 
+def shards(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's first shard and how many it fills: neighbouring leaves share one, large leaves are split."""
+    first, parts = np.zeros(len(sizes), int), np.maximum(1, -(-sizes // MEMBER_ROWS))
+    shard = filled = 0
+    for leaf, size in enumerate(sizes):
+        if filled and filled + size > MEMBER_ROWS:
+            shard, filled = shard + 1, 0
+        first[leaf] = shard
+        if parts[leaf] > 1:
+            shard += parts[leaf]
+        else:
+            filled += size
+    return first, parts
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows ** 2).sum(axis=1, keepdims=True))
@@ -120,8 +136,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
 
     Rows with the query's id are left out; ties go to the smaller id. ``is_query`` is a condition on ``id``.
     Vectors that are null, empty, zero or have a component that is null or not finite take no part, nor do
-    those of another width than most. An empty table gives no rows. A leaf may hold any share of all rows:
-    large ones are compared in blocks.
+    those of another width than most. An empty table gives no rows. Neighbouring leaves share a shard, and a
+    leaf with any share of all rows is split over several; a query goes once to each shard that it visits.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
@@ -141,43 +157,64 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
                 homes = tree.home(unit(matrix(batch.column("vector"), width)))
                 yield pa.record_batch({"leaf": pa.array(homes, pa.int32()), "id": batch.column("id"), "vector": batch.column("vector")})
 
+    folder = new_work_dir(spark, "nearest")
+    rows.mapInArrow(place, "leaf int, id long, vector array<double>").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    sizes = np.zeros(tree.leaves, int)
+    for leaf, size in members.groupBy("leaf").count().collect():  # one row per leaf of the bounded tree
+        sizes[leaf] = size
+    first, parts = shards(sizes)
+
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                visits = [tree.visits(row, most) for row in unit(matrix(batch.column("vector"), width))]
-                of = np.repeat(np.arange(len(batch)), [*map(len, visits)])
-                yield pa.record_batch({"leaf": pa.array(np.concatenate(visits), pa.int32()),
-                                       "id": batch.column("id").take(pa.array(of)), "vector": batch.column("vector").take(pa.array(of))})
+        for whole in batches:
+            for at in range(0, len(whole), QUERY_ROWS):
+                batch, found = whole.slice(at, QUERY_ROWS), []
+                for row, distances in enumerate(tree.distances(unit(matrix(batch.column("vector"), width)))):
+                    leaves = np.sort(tree.visits(distances, most))
+                    leaves, spread = np.repeat(leaves, parts[leaves]), parts[leaves]
+                    of = first[leaves] + np.arange(len(leaves)) - np.repeat(np.cumsum(spread) - spread, spread)
+                    cuts = np.flatnonzero(np.diff(of, prepend=-1))
+                    found += [(row, shard, own) for shard, own in zip(of[cuts].tolist(), np.split(leaves, cuts[1:]))]
+                places, to, leaves = zip(*found)
+                yield pa.record_batch({"shard": pa.array(to, pa.int32()), "leaves": pa.array(leaves, pa.list_(pa.int32())),
+                                       "id": batch.column("id").take(pa.array(places)), "vector": batch.column("vector").take(pa.array(places))})
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(members):
-            ids, own = np.asarray(members["id"]), matrix(members["vector"], width)
+            members = members.sort_by("leaf")
+            ids, own, leaves = np.asarray(members["id"]), matrix(members["vector"], width), np.asarray(members["leaf"])
             lengths, near = np.sqrt((own ** 2).sum(axis=1)), unit(own)
             asked = matrix(queries["vector"], width)
-            for query, row, rough in zip(np.asarray(queries["id"]), asked, unit(asked) @ near.T):
+            turned, products = unit(asked), np.full((len(asked), len(own)), -np.inf)
+            visits = queries["leaves"].combine_chunks()
+            visited, by = np.asarray(visits.flatten()), np.repeat(np.arange(len(asked)), np.asarray(visits.value_lengths()))
+            order = np.argsort(visited, kind="stable")
+            visited, by = visited[order], by[order]
+            for leaf in np.unique(leaves):
+                a, b = np.searchsorted(leaves, [leaf, leaf + 1])
+                visitors = by[slice(*np.searchsorted(visited, [leaf, leaf + 1]))]
+                products[visitors, a:b] = turned[visitors] @ near[a:b].T
+            for query, row, rough in zip(np.asarray(queries["id"]), asked, products):
                 rough[ids == query] = -np.inf
-                if len(rough) > count:  # all that rounding may have pushed below the last place
-                    least = np.partition(rough, len(rough) - count)[len(rough) - count]
-                    places = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
-                else:
-                    places = np.flatnonzero(rough > -np.inf)
+                least = np.partition(rough, len(rough) - count)[len(rough) - count] if len(rough) > count else -np.inf
+                # All that rounding may have pushed below the last place is scored exactly.
+                places = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
                 scores = (own[places] * row).sum(axis=1) / (lengths[places] * np.sqrt((row ** 2).sum()))
                 order = best(scores, ids[places], count)
                 found.append((np.full(len(order), query), ids[places][order], scores[order]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    kind = "leaf int, id long, vector array<double>"
-    members, queries = rows.mapInArrow(place, kind), rows.where(is_query).mapInArrow(probe, kind)
-    parts = lambda side, size: side.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("parts"))
-    sizes = (parts(members, MEMBER_ROWS).withColumnRenamed("parts", "member_parts")
-             .join(parts(queries, QUERY_ROWS).withColumnRenamed("parts", "query_parts"), "leaf"))
-    sizes = F.broadcast(spark.createDataFrame(sizes.collect(), sizes.schema))  # one row per leaf of the bounded tree
-    all_parts = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    one_part = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-    left = queries.join(sizes, "leaf").select("leaf", one_part("query_parts").alias("q"), all_parts("member_parts").alias("m"), "id", "vector")
-    right = members.join(sizes, "leaf").select("leaf", all_parts("query_parts").alias("q"), one_part("member_parts").alias("m"), "id", "vector")
-    found = left.groupBy("leaf", "q", "m").cogroup(right.groupBy("leaf", "q", "m")).applyInArrow(
+    rows.where(is_query).mapInArrow(probe, "shard int, leaves array<int>, id long, vector array<double>").write.parquet(f"{folder}/queries")
+    queries = spark.read.parquet(f"{folder}/queries")
+    asked = queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks"))
+    of_leaf = spark.createDataFrame(pa.table({"leaf": pa.array(range(tree.leaves), pa.int32()), "first": first, "parts": parts}))
+    shard = (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).cast("int")
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = queries.join(F.broadcast(asked), "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    right = (members.join(F.broadcast(of_leaf), "leaf").withColumn("shard", shard).join(F.broadcast(asked), "shard")
+             .select("shard", blocks.alias("block"), "leaf", "id", "vector"))
+    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     return ranked(found, count)
 
