@@ -33,6 +33,28 @@ def test_mark_and_window_filters_reach_the_scan(spark):
     assert "GreaterThanOrEqual(CreatedDate" in plan
 
 
+def test_newest_rows_are_found_by_a_pushed_filter(spark):
+    assert "EqualTo(CreatedDate" in _plan(copy_reports.run_latest_run_summary(spark, data_dir()))
+    assert "EqualTo(ValidationDateTime" in _plan(validation_reports.run_latest_validation(spark, data_dir()))
+    assert "EqualTo(PipelineRunID" in _plan(copy_reports.run_run_summary(spark, data_dir()))
+
+
+def test_small_batch_does_not_shuffle_the_target(spark, tmp_path):
+    from tidemark.operators.incremental import merge_upsert
+
+    spark.range(1000).selectExpr("id", "id AS v").write.parquet(str(tmp_path / "target"))
+    spark.range(995, 1005).selectExpr("id", "-id AS v").write.parquet(str(tmp_path / "batch"))
+    target, batch = spark.read.parquet(str(tmp_path / "target")), spark.read.parquet(str(tmp_path / "batch"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(4 * 1024))  # the batch fits, the target does not
+    try:
+        merged = merge_upsert(target, batch, ["id"])
+        plan = _plan(merged)
+        assert "LeftSemi, BuildRight" in plan and "LeftOuter, BuildRight" in plan
+        assert merged.count() == 1005 and merged.filter("v < 0").count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(copy_reports.run_hourly_pattern(spark, data_dir()))
     schema = [line for line in plan.split("\n") if "ReadSchema" in line][0]

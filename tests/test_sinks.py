@@ -62,4 +62,7 @@ def test_retention_moves_old_rows_and_keeps_the_rest(spark):
     active = spark.read.parquet(f"{work}/active").count()
     assert archived + active == 60 and archived == out.filter("archived").count()
     apply_retention(spark, log, f"{work}/active2", f"{work}/archive", "2027-01-01 00:00:00")
-    assert spark.read.parquet(f"{work}/archive/202701").count() == 2 * archived
+    assert spark.read.parquet(f"{work}/archive/202701").count() == archived
+    late = spark.createDataFrame([("late", rows[0][1]), (None, rows[0][1])], log.schema)
+    apply_retention(spark, late, f"{work}/active3", f"{work}/archive", "2027-01-01 00:00:00")
+    assert spark.read.parquet(f"{work}/archive/202701").count() == archived + 2

@@ -94,6 +94,16 @@ def one_row_per_key(batch: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return batch
 
 
+def unmatched_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key ``target`` lacks; a NULL key is never found there.
+
+    The batch first selects its own keys from the target, so only those are
+    shuffled, and none of the target when the batch is small enough to broadcast.
+    """
+    matched = target.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(matched, list(keys), "left_anti")
+
+
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order_by: Sequence[str] | None = None) -> DataFrame:
     """Upsert ``batch`` into ``target`` by ``keys``; returns the merged target.
@@ -122,7 +132,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
     updated = kept.select(*[pick(c) for c in out_cols])
     types = dict(target.dtypes)
-    new_rows = batch.join(target.select(*keys), keys, "left_anti")
+    new_rows = unmatched_rows(batch, target, keys)
     inserted = new_rows.select(*[F.col(c) if c in batch.columns else F.lit(None).cast(types[c]).alias(c)
                                  for c in out_cols])
     return updated.unionByName(inserted)
@@ -162,5 +172,5 @@ def merge_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_
     newer = F.col("__hit").isNotNull() & (F.struct(*[F.col(f"__b_{c}").alias(c) for c in order_cols])
                                           >= F.struct(*[F.col(c) for c in order_cols]))
     kept = joined.select(*keys, *[F.when(newer, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c) for c in rest])
-    inserted = batch.join(target.select(*keys), keys, "left_anti").select(*target.columns)
+    inserted = unmatched_rows(batch, target, keys).select(*target.columns)
     return kept.select(*target.columns).unionByName(inserted)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (before, boundary_diff, format_count, int_mean, mean2, percent, round2,
                                         sum2, ts_lit, utc_date)
 from tidemark.plans import REPORT_AS_OF
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
 
@@ -37,11 +38,11 @@ def trailing(df: DataFrame, ts: str, as_of: str, days: int) -> DataFrame:
 def latest_batch(df: DataFrame, ts: str) -> DataFrame:
     """Rows stamped at the table's largest timestamp.
 
-    The maximum is a one-row aggregate, broadcast into an equi-join, so no
-    single task ever holds the table.
+    The maximum is read first and compared as a literal, so the filter is
+    pushed to the Parquet scan.
     """
-    newest = df.agg(F.max(ts).alias("__newest"))
-    return df.join(F.broadcast(newest), F.col(ts) == F.col("__newest")).drop("__newest")
+    newest = df.agg(F.unix_micros(F.max(ts))).first()[0]
+    return df.filter(F.col(ts) == F.timestamp_micros(F.lit(newest).cast("bigint")))
 
 
 def _ok(df: DataFrame) -> DataFrame:
@@ -215,11 +216,11 @@ def latest_run_summary(copy_log: DataFrame) -> DataFrame:
                  _status_count("Failed").alias("FailedCount")))
 
 
-def newest_run(copy_log: DataFrame) -> DataFrame:
-    """One row: the run owning the newest copy, ties to the smallest run id."""
-    return (copy_log.select("PipelineRunID", "CreatedDate")
-            .orderBy(F.col("CreatedDate").desc(), F.col("PipelineRunID").asc())
-            .limit(1).select(F.col("PipelineRunID").alias("__run")))
+def newest_run(copy_log: DataFrame) -> str | None:
+    """The id of the run owning the newest copy, ties to the smallest id; None for an empty log."""
+    newest = (copy_log.select("PipelineRunID", "CreatedDate")
+              .orderBy(F.col("CreatedDate").desc(), F.col("PipelineRunID").asc()).first())
+    return newest["PipelineRunID"] if newest else None
 
 
 def _two_decimals(col: F.Column) -> F.Column:
@@ -235,17 +236,13 @@ def _metric(section: str, metric: str, value: F.Column) -> F.Column:
                     value.cast("string").alias("Value"))
 
 
-def run_summary(copy_log: DataFrame, run: DataFrame | str) -> DataFrame:
-    """Section / metric / value rows for one run.
+def run_summary(copy_log: DataFrame, run: str | None) -> DataFrame:
+    """Section / metric / value rows for the run with the id ``run``.
 
-    ``run`` is a run id or a one-row DataFrame holding it in ``__run``.  The
-    four metric rows come from one aggregate over the run's copies, so an
+    The four metric rows come from one aggregate over the run's copies, so an
     unknown run still yields them with zero tables and NULL values.
     """
-    if isinstance(run, str):
-        rows = copy_log.filter(F.col("PipelineRunID") == run)
-    else:
-        rows = copy_log.join(F.broadcast(run), F.col("PipelineRunID") == F.col("__run")).drop("__run")
+    rows = copy_log.filter(F.col("PipelineRunID") == F.lit(run))
     starts = (rows.groupBy("PipelineName").agg(F.min("CreatedDate").alias("start"))
               .select(F.lit("Pipeline Summary").alias("Section"), F.col("PipelineName").alias("Metric"),
                       F.date_format("start", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("Value")))
@@ -323,7 +320,8 @@ def copy_anomaly_scores(copy_log: DataFrame, threshold: float = 3.5) -> DataFram
     centre and spread (median and median absolute deviation, from mergeable
     quantile summaries) of log duration, log MB written and log throughput.
     A copy's score is its largest robust z-score; copies above ``threshold``
-    are flagged.  Repeated log rows (same ``LogID``) count once.
+    are flagged.  Repeated log rows (same ``LogID``) count once; they are
+    removed once, and the stored copies serve all later steps.
     """
     feats = {"Duration": F.log1p(F.greatest(F.col("CopyDurationSeconds").cast("double"), F.lit(0.0))),
              "Size": F.log1p(F.greatest(F.col("DataWrittenMB"), F.lit(0.0))),
@@ -331,6 +329,9 @@ def copy_anomaly_scores(copy_log: DataFrame, threshold: float = 3.5) -> DataFram
     copies = (_ok(copy_log).dropDuplicates(["LogID"])
               .select("LogID", "PipelineRunID", "TableName", "CreatedDate", "CopyDurationSeconds",
                       "DataWrittenMB", "ThroughputMBps", *[v.alias(f"__{k}") for k, v in feats.items()]))
+    stored = f"{new_work_dir(copy_log.sparkSession, 'anomaly-scores')}/copies"
+    copies.write.parquet(stored)
+    copies = copy_log.sparkSession.read.parquet(stored)
     centres = copies.groupBy("TableName").agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.percentile_approx(f"__{k}", 0.5, 10000).alias(f"__{k}_med") for k in feats])

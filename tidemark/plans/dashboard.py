@@ -2,9 +2,8 @@
 
 Five views of one run: a header (run, pipelines, first and last copy), the
 per-table copies, the row-count validations, six totals and the checksum
-results.  The run is found with a top-1 over the copy log and joined into
-each log as a one-row broadcast, so every view is a filter of its log, not
-a scan on the driver.  An empty copy log gives empty views.
+results.  The run's id is found with a top-1 over the copy log, and every
+view filters its log by that literal, which Parquet scans can skip by.  An empty copy log gives empty views.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from tidemark.plans.copy_reports import newest_run
 from tidemark.sources.tables import read_table
 
 
-def _of_run(log: DataFrame, run: DataFrame) -> DataFrame:
-    return log.join(F.broadcast(run), F.col("PipelineRunID") == F.col("__run")).drop("__run")
+def _of_run(log: DataFrame, run: str | None) -> DataFrame:
+    return log.filter(F.col("PipelineRunID") == F.lit(run))
 
 
 def run_dashboard(copy_log: DataFrame, counts: DataFrame, checksums: DataFrame) -> dict[str, DataFrame]:

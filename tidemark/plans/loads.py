@@ -2,7 +2,7 @@
 
 One table's load, in Spark terms:
 
-1. one aggregate returns the source's new high-water mark to the driver;
+1. one aggregate over the rows past the stored mark returns the new one;
 2. if it is not past the stored mark the table is skipped, unstamped;
 3. the rows in ``(stored, new]`` are extracted with literal bounds (pushed
    to the scan) and staged by a truncate-and-load write, whose row count
@@ -22,6 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ def incremental_load(source: DataFrame, target: VersionedTarget | PartitionedTar
     key column; the caller records that as a failure.
     """
     mark_col, key_cols = mark_columns_present(source, mark, keys)
-    new = new_mark_of(source, mark_col)
     old = dt.datetime.fromisoformat(stored_mark) if isinstance(stored_mark, str) else stored_mark
+    new = new_mark_of(source.filter(F.col(mark_col) > ntz_lit(_text(old))), mark_col)
     if new is None or new <= old:
         return LoadOutcome(schema, table, changed=False)
     increment = extract_increment(source, mark_col, ntz_lit(_text(old)), ntz_lit(_text(new)))
@@ -110,17 +111,17 @@ def load_all(spark: SparkSession, state: DataFrame, sources: dict[str, DataFrame
              concurrency: int = 10) -> DataFrame:
     """Run the incremental load for every active registered table with a source.
 
-    Up to ``concurrency`` tables load at once: each load is its own chain
-    of Spark jobs on its own stage and target, submitted from a thread of
-    this session, so small tables do not wait behind large ones and the
-    cluster's slots are shared between them; registry rows naming the same
-    source table run in turn.  Outcomes are recorded in
-    ``LoadPriority`` then ``SourceTable`` order; one table's failure is
-    recorded and does not stop the others.  Returns the updated load state
+    Tables load by ``LoadPriority``, each priority after the one before is
+    done.  Up to ``concurrency`` tables of one priority load at once: each
+    load is its own chain of Spark jobs on its own stage and target,
+    submitted from a thread of this session; registry rows naming the same
+    source table run in turn.  Outcomes are recorded in ``LoadPriority`` then
+    ``SourceTable`` order; one table's failure is recorded and does not stop
+    the others.  Returns the updated load state
     (all registry rows).
     """
     pending = (state.filter(F.col("IsActive") & F.col("SourceTable").isin(list(sources)))
-               .select("SourceSchema", "SourceTable", "WatermarkColumn", "WatermarkValue",
+               .select("SourceSchema", "SourceTable", "WatermarkColumn", "WatermarkValue", "LoadPriority",
                        key_list("PrimaryKeyColumns").alias("keys"))
                .orderBy("LoadPriority", "SourceTable", "SourceSchema").collect())
 
@@ -135,18 +136,13 @@ def load_all(spark: SparkSession, state: DataFrame, sources: dict[str, DataFrame
             return LoadOutcome(row["SourceSchema"], row["SourceTable"], changed=True, succeeded=False,
                                error=message[:st.MAX_ERROR_LENGTH])
 
-    # Rows naming the same source table share its stage and target, so they run in turn.
-    groups: dict[str, list[int]] = {}
-    for i, row in enumerate(pending):
-        groups.setdefault(row["SourceTable"], []).append(i)
-    outcomes: list[LoadOutcome | None] = [None] * len(pending)
-
-    def load_group(indexes: list[int]) -> None:
-        for i in indexes:
-            outcomes[i] = load(pending[i])
-
+    outcomes: list[LoadOutcome] = []
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        list(pool.map(load_group, groups.values()))
+        for _, level in groupby(pending, key=lambda row: row["LoadPriority"]):
+            # Rows naming the same source table share its stage and target, so they run in turn.
+            tables = [list(rows) for _, rows in groupby(level, key=lambda row: row["SourceTable"])]
+            for done in pool.map(lambda rows: [load(row) for row in rows], tables):
+                outcomes += done
     return st.apply_outcomes(state, outcomes_frame(spark, outcomes), as_of)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ntz_lit, ts_lit
 from tidemark.plans import REPORT_AS_OF
+from tidemark.sources import files
 from tidemark.sources.tables import ERP_TABLES, read_table
 
 
@@ -120,14 +121,18 @@ def apply_retention(spark: SparkSession, log: DataFrame, active_path: str, archi
     """Move log rows strictly older than ``as_of - days`` to the ``yyyyMM`` archive of ``as_of``.
 
     Archived rows are appended (an earlier archive of the same month is
-    kept); the remaining rows are written as the new active log at
+    kept), but for those that the archive already has by ``LogID`` and time,
+    so a rerun archives nothing twice; the remaining rows are written as the new active log at
     ``active_path``, which must not be the folder ``log`` is read from.
     Returns every input row with its ``archived`` flag and archive month.
     """
     cutoff = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S")
     month = dt.datetime.fromisoformat(as_of).strftime("%Y%m")
     old = F.col(ts) < ts_lit(cutoff)
-    log.filter(old).write.mode("append").parquet(f"{archive_root.rstrip('/')}/{month}")
+    archive, moved = f"{archive_root.rstrip('/')}/{month}", log.filter(old)
+    if files.list_names(spark, archive):
+        moved = moved.join(spark.read.parquet(archive).select("LogID", ts), ["LogID", ts], "left_anti").select(*log.columns)
+    moved.write.mode("append").parquet(archive)
     log.filter(~old | F.col(ts).isNull()).write.mode("overwrite").parquet(active_path)
     return log.select("LogID", ts, F.coalesce(old, F.lit(False)).alias("archived"),
                       F.when(old, F.lit(month)).alias("archive_month"))

@@ -202,10 +202,14 @@ def grade(score: Column) -> Column:
     return band(score, [(score >= 90, "Excellent"), (score >= 75, "Good"), (score >= 50, "Fair")], "Poor")
 
 
+def _rate(part: Column, whole: Column) -> Column:
+    """100 x ``part`` / ``whole`` as an exact decimal."""
+    return F.try_divide(part.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"), whole.cast("decimal(20,0)"))
+
+
 def _share(flag: Column) -> Column:
     """100 x the share of rows where ``flag`` is true, as an exact decimal."""
-    return F.try_divide(F.count_if(flag).cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"),
-                        F.count(F.lit(1)).cast("decimal(20,0)"))
+    return _rate(F.count_if(flag), F.count(F.lit(1)))
 
 
 def quality_scorecard(counts: DataFrame, checksums: DataFrame, as_of: str = REPORT_AS_OF, days: int = 7,
@@ -214,20 +218,23 @@ def quality_scorecard(counts: DataFrame, checksums: DataFrame, as_of: str = REPO
 
     Each recent row-count check is paired with every checksum of its run and
     table (of any age); a check with no checksum stays once and scores 0 for
-    accuracy, unless ``unchecked_accuracy`` gives it another score.  Scores
-    are exact decimals; the grade uses the unrounded overall score.
+    accuracy, unless ``unchecked_accuracy`` gives it another score.  Pairs
+    are counted by multiplying each run and table's totals, never built.
+    Scores are exact decimals; the grade uses the unrounded overall score.
     """
-    checks = (trailing(counts, "ValidationDateTime", as_of, days)
-              .select("TableName", "PipelineRunID", "RowCountMatch", "ValidationDateTime"))
-    sums = checksums.select("TableName", "PipelineRunID", F.col("ChecksumMatch"), F.lit(True).alias("__paired"))
-    pairs = checks.join(sums, ["TableName", "PipelineRunID"], "left")
-    accurate = F.col("ChecksumMatch") == F.lit(True)
-    if unchecked_accuracy is not None and unchecked_accuracy >= 100:
-        accurate = accurate | F.col("__paired").isNull()
-    per_table = pairs.groupBy("TableName").agg(
-        _share(F.col("RowCountMatch") == F.lit(True)).alias("__c"),
-        _share(accurate).alias("__a"),
+    run = ["TableName", "PipelineRunID"]
+    checks = trailing(counts, "ValidationDateTime", as_of, days).groupBy(*run).agg(
+        F.count(F.lit(1)).alias("__checks"),
+        F.count_if("RowCountMatch").alias("__complete"),
         F.max("ValidationDateTime").alias("__newest"))
+    sums = checksums.groupBy(*run).agg(F.count(F.lit(1)).alias("__sums"), F.count_if("ChecksumMatch").alias("__accurate"))
+    unchecked = 1 if unchecked_accuracy is not None and unchecked_accuracy >= 100 else 0
+    partners = F.coalesce("__sums", F.lit(1))
+    pairs = F.sum(F.col("__checks") * partners)
+    per_table = checks.join(sums, run, "left").groupBy("TableName").agg(
+        _rate(F.sum(F.col("__complete") * partners), pairs).alias("__c"),
+        _rate(F.sum(F.col("__checks") * F.coalesce("__accurate", F.lit(unchecked))), pairs).alias("__a"),
+        F.max("__newest").alias("__newest"))
     scored = (per_table.withColumn("__t", timeliness(F.col("__newest"), as_of))
               .withColumn("__o", F.lit(0.4).cast("decimal(2,1)") * F.col("__c")
                           + F.lit(0.4).cast("decimal(2,1)") * F.col("__a")

@@ -3,13 +3,12 @@
 Every job assumes a UTC session with ANSI SQL semantics and adaptive query
 execution.  Jobs that write (snapshots, staged batches, merged targets,
 logs) put their files under a *work root*: the folder the cluster names in
-``spark.checkpoint.dir``.  Only when that setting is absent (a local test
-session) does the library create and register a folder of its own.
+``spark.checkpoint.dir``.  Only a local session without that setting gets a
+folder of its own; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a private folder is created and registered as the
-    checkpoint folder, which is only sensible for a local session.
+    When neither is set, a local session gets a private folder, registered as
+    its checkpoint folder.  On a cluster other machines could not see such a
+    folder, so a missing setting is an error there.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
@@ -66,6 +68,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared work root for one run."""
     path = f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
