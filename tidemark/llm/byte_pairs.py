@@ -25,12 +25,15 @@ from tidemark.llm.text_pieces import WORD_PATTERN, coded_pieces, flat, gather, r
 #: Words contracted together; bounds the rows that one recursion holds.
 WORDS_AT_ONCE = 100_000
 
+#: Tokens from which on a word contracts all its pairs of the lowest rank in one step.
+LONG_WORD = 256
+
 #: ``best`` is a pair's rank times this, plus its place in the word, so the least is leftmost among the lowest.
 PLACES = 1 << 40
 
 CONTRACT_WORDS = f"""
 WITH RECURSIVE step(word, ids, live) AS (
-    SELECT word, ids, true FROM words
+    SELECT word, ids, true FROM words WHERE len(ids) < {LONG_WORD}
     UNION ALL
     SELECT s.word,
            CASE WHEN best IS NULL THEN ids
@@ -44,7 +47,31 @@ WITH RECURSIVE step(word, ids, live) AS (
         JOIN merges USING (first, second)
         GROUP BY word) pairs ON pairs.word = s.word
     WHERE live)
-SELECT ids FROM step WHERE NOT live ORDER BY word
+SELECT word, ids FROM step WHERE NOT live
+"""
+
+#: The same for long words, with a row per token. Leftmost first, a pair of the lowest rank follows the other unless
+#: both share a token, so a run of neighbouring ones contracts every second. A merge that is not ``calm`` can open a
+#: pair of a lower rank, and goes alone.
+CONTRACT_LONG_WORDS = f"""
+WITH RECURSIVE step(word, place, id, live) AS (
+    SELECT word, generate_subscripts(ids, 1), unnest(ids), true FROM words WHERE len(ids) >= {LONG_WORD}
+    UNION ALL
+    SELECT word, place, coalesce(made, id), best IS NOT NULL
+    FROM (
+        SELECT *, CASE WHEN hit AND (place = leftmost OR calm AND
+                       row_number() OVER (PARTITION BY word, hit, run ORDER BY place) % 2 = 1) THEN best END AS made
+        FROM (
+            SELECT *, min(place) FILTER (hit) OVER (PARTITION BY word) AS leftmost,
+                   place - row_number() OVER (PARTITION BY word, hit ORDER BY place) AS run
+            FROM (
+                SELECT word, place, id, calm, min(merged) OVER (PARTITION BY word) AS best,
+                       coalesce(merged = best, false) AS hit
+                FROM (SELECT word, id, lead(id) OVER tokens AS next, row_number() OVER tokens AS place
+                      FROM step WHERE live WINDOW tokens AS (PARTITION BY word ORDER BY place))
+                LEFT JOIN merges ON first = id AND second = next)))
+    QUALIFY lag(made) OVER (PARTITION BY word ORDER BY place) IS NULL)
+SELECT word, list(id ORDER BY place) AS ids FROM step WHERE NOT live GROUP BY word
 """
 
 DECODE_IDS = """
@@ -61,7 +88,10 @@ def connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
               for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
     con = duckdb.connect(config={"threads": 1})
     first, second, merged = np.array(merges, np.int32).reshape(-1, 3).T
-    given = pa.table({"first": first, "second": second, "merged": merged})
+    lowest = np.full(max(ranks.values()) + 1, np.iinfo(np.int32).max)
+    np.minimum.at(lowest, first, merged)
+    np.minimum.at(lowest, second, merged)
+    given = pa.table({"first": first, "second": second, "merged": merged, "calm": lowest[merged] > merged})
     con.register("given", given)
     con.sql("CREATE TABLE merges AS SELECT * FROM given")
     con.register("given", pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}))
@@ -69,18 +99,28 @@ def connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def encode_words(con: duckdb.DuckDBPyConnection, words: list[str], byte_ids: np.ndarray) -> pa.ListArray:
-    """Each word's ids."""
+def encode_words(con: duckdb.DuckDBPyConnection, words: list[str], ranks: dict[bytes, int]) -> pa.ListArray:
+    """Each word's ids. A word that is a token itself has that one, as its merges need not lead there."""
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     coded = [word.encode() for word in words]
     found = []
     for at in range(0, len(coded), WORDS_AT_ONCE):
         part = coded[at:at + WORDS_AT_ONCE]
+        token = np.array([ranks.get(word, -1) for word in part], np.int32)
+        sizes = np.array([*map(len, part)])
+        begins = np.cumsum(sizes) - sizes
         ids = byte_ids[np.frombuffer(b"".join(part), np.uint8)]
-        bounds = np.concatenate([[0], np.cumsum([*map(len, part)])])
+        ids[begins[token >= 0]] = token[token >= 0]
+        keep = np.repeat(token < 0, sizes)
+        keep[begins] = True
+        bounds = np.concatenate([[0], np.cumsum(np.where(token < 0, sizes, 1))])
         con.register("words", pa.table({
             "word": np.arange(len(part), dtype=np.int32),
-            "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))}))
-        found.append(con.sql(CONTRACT_WORDS).to_arrow_table()["ids"].combine_chunks())
+            "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[keep], pa.int32()))}))
+        done = con.sql(CONTRACT_WORDS).to_arrow_table()
+        if np.diff(bounds).max() >= LONG_WORD:
+            done = pa.concat_tables([done, con.sql(CONTRACT_LONG_WORDS).to_arrow_table()])
+        found.append(done.sort_by("word")["ids"].combine_chunks())
     return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
 
@@ -101,7 +141,6 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(ranks_path)
-        byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         con, split = connect(ranks), regex.compile(WORD_PATTERN)
         for batch in text_slices(batches, "text"):
             pieces, codes, rows = coded_pieces(batch.column("text"))
@@ -109,7 +148,7 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
             spelled, spans = flat([[numbers.setdefault(word, len(numbers)) for word in
                                     ([piece] if piece.removeprefix(" ").isalpha() else split.findall(piece))]
                                    for piece in pieces])
-            words = encode_words(con, list(numbers), byte_ids)
+            words = encode_words(con, list(numbers), ranks)
             ids, places = gather(np.asarray(words.flatten()), np.asarray(words.offsets, np.int64), spelled)
             ids, places = gather(ids, places[spans], codes)
             yield pa.record_batch({"doc_id": batch.column("id").cast(pa.int64()), "ids": pa.ListArray.from_arrays(
