@@ -25,6 +25,9 @@ from tidemark.llm.text_pieces import WORD_PATTERN, coded_pieces, flat, gather, r
 #: Words contracted together; bounds the rows that one recursion holds.
 WORDS_AT_ONCE = 100_000
 
+#: Rows decoded together.
+ROWS_AT_ONCE = 1024
+
 #: Tokens from which on a word contracts all its pairs of the lowest rank in one step.
 LONG_WORD = 256
 
@@ -82,8 +85,8 @@ GROUP BY row ORDER BY row
 """
 
 
-def connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
-    """A database in this process with the vocabulary and all merges that its ranks allow."""
+def with_merges(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+    """A database in this process with all merges that the ranks of a vocabulary allow."""
     merges = [(ranks[token[:cut]], ranks[token[cut:]], rank) for token, rank in ranks.items()
               for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
     con = duckdb.connect(config={"threads": 1})
@@ -94,6 +97,12 @@ def connect(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
     given = pa.table({"first": first, "second": second, "merged": merged, "calm": lowest[merged] > merged})
     con.register("given", given)
     con.sql("CREATE TABLE merges AS SELECT * FROM given")
+    return con
+
+
+def with_vocabulary(ranks: dict[bytes, int]) -> duckdb.DuckDBPyConnection:
+    """A database in this process with the bytes of each id."""
+    con = duckdb.connect(config={"threads": 1})
     con.register("given", pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}))
     con.sql("CREATE TABLE vocabulary AS SELECT * FROM given")
     return con
@@ -141,8 +150,8 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(ranks_path)
-        con, split = connect(ranks), regex.compile(WORD_PATTERN)
-        for batch in text_slices(batches, "text"):
+        con, split = with_merges(ranks), regex.compile(WORD_PATTERN)
+        for batch in text_slices(batches, "text", 8 << 20):
             pieces, codes, rows = coded_pieces(batch.column("text"))
             numbers: dict[str, int] = {}
             spelled, spans = flat([[numbers.setdefault(word, len(numbers)) for word in
@@ -165,12 +174,12 @@ def decode(coded: DataFrame, ranks_path: str) -> DataFrame:
     """
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(ranks_path)
-        con = connect(ranks)
+        con = with_vocabulary(ranks)
         opens = np.zeros(max(ranks.values()) + 1, bool)
         opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         for whole in batches:
-            for at in range(0, len(whole), 4096):
-                batch = whole.slice(at, 4096)
+            for at in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
                 lists = pc.fill_null(batch.column("ids"), [])
                 ids = np.ascontiguousarray(lists.flatten(), np.int32)
                 rows = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(lists), np.int64))])
