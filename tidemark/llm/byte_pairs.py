@@ -1,7 +1,8 @@
 """Byte-level BPE as relational work: each partition encodes and decodes with recursive SQL in DuckDB.
 
 A word starts as one token per byte. Token-position rows join the table of merges; each step contracts
-every unfinished word's leftmost pair of the lowest rank, until no pair of any word can merge. Decoding
+every unfinished word's leftmost pair of the lowest rank, until no pair of any word can merge. Very long
+words contract several such pairs in a step where the result is the same. Decoding
 joins the ids with the vocabulary and puts each text's bytes together in order.
 """
 
