@@ -5,12 +5,14 @@ one anchor in it, chosen by content alone, so equal windows have equal anchors a
 suffixes at anchors are sorted, with the bytes before them that their windows also cover:
 
 1. Anchors whose next ``PREFIX`` bytes occur once in the corpus have no repeated window and drop out.
-2. Each task sorts the suffixes at its other anchors into runs and sends them front-coded: a suffix
-   without the beginning that it shares with the one before.
-3. A loser tree merges the runs of a bucket. It keeps the known common prefix of each contender with the
+2. Equal texts at the other anchors are counted by their hash, and one of each goes on.
+3. Each task sorts its suffixes into runs and sends them front-coded: a suffix without the beginning that
+   it shares with the one before.
+4. A loser tree merges the runs of a bucket. It keeps the known common prefix of each contender with the
    last winner and compares only the bytes behind it.
-4. Equal suffixes lie together in the merged order. Their windows, and those of suffixes that differ in
-   part, are compared in full.
+5. The windows of the merged suffixes are compared in full. Where one anchor has so many different texts
+   that they are split among buckets, Spark counts their windows over all buckets.
+6. What is repeated in a text is so in all its copies.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +38,12 @@ PLACES = LENGTH - PREFIX + 1
 #: Suffixes merged in one bucket, about.
 BUCKET_SUFFIXES = 50_000
 
+#: Different texts at one anchor that stay in one bucket; more are split.
+PART_SUFFIXES = 5_000
+
+#: Texts whose windows are hashed in one call, as hashing takes many times their bytes.
+TEXTS_AT_ONCE = 4096
+
 #: What is known of documents is broadcast to their texts up to this many bytes; above, texts are shuffled.
 BROADCAST_BYTES = 64 << 20
 
@@ -43,8 +51,8 @@ _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each start."""
+def range_hashes(data: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start; every start may have its own length."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data))[:len(data)], out=sums[1:])
     return mix((sums[starts + length] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
@@ -142,18 +150,17 @@ def merged(runs: list[tuple[np.ndarray, list[bytes]]]) -> Iterator[tuple[int, by
             node //= 2
 
 
-def repeated_windows(texts: list[bytes], counts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of repeated windows: the text, its first and its last such window. ``times`` is how often a text occurs."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    begins = np.cumsum([0, *map(len, texts)])[:-1]
+def window_hashes(texts: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``counts`` windows of each text: the text, the window's place in it and its hash."""
     of = np.repeat(np.arange(len(texts)), counts)
     nth = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    _, places = np.unique(range_hashes(data, begins[of] + nth, LENGTH), return_inverse=True)
-    again = np.bincount(places, times[of])[places] > 1
-    edge = np.append(True, of[1:] != of[:-1])
-    first = np.flatnonzero(again & (edge | np.append(True, ~again[:-1])))
-    last = np.flatnonzero(again & (np.append(edge[1:], True) | np.append(~again[1:], True)))
-    return of[first], nth[first], nth[last]
+    hashes = np.zeros(len(of), np.uint64)
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        own = texts[at:at + TEXTS_AT_ONCE]
+        begins = np.cumsum([0, *map(len, own)])[:-1]
+        a, b = np.searchsorted(of, [at, at + TEXTS_AT_ONCE])
+        hashes[a:b] = range_hashes(np.frombuffer(b"".join(own), np.uint8), begins[of[a:b] - at] + nth[a:b], LENGTH)
+    return of, nth, hashes
 
 
 def bounded(table: DataFrame, size: int) -> DataFrame:
@@ -161,6 +168,35 @@ def bounded(table: DataFrame, size: int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def distinct_texts(members: DataFrame) -> DataFrame:
+    """Each text at an anchor once: how many ``times`` it occurs, and the ``id``, ``mark`` and ``begin`` of one place."""
+    return members.groupBy("anchor", "copy", "ahead", "more").agg(
+        F.count("*").alias("times"), *[F.first(c).alias(c) for c in ("id", "mark", "begin")])
+
+
+def in_buckets(texts: DataFrame) -> DataFrame:
+    """Distinct texts with the ``bucket`` that merges each, and whether the texts of its anchor are ``split``."""
+    total = texts.count()
+    parts = texts.groupBy("anchor").agg(F.ceil(F.count("*") / PART_SUFFIXES).cast("long").alias("parts")).where("parts > 1")
+    part = F.pmod("copy", F.coalesce("parts", F.lit(1).cast("long")))
+    return texts.join(bounded(parts, 16 * total // PART_SUFFIXES), "anchor", "left").select(
+        *texts.columns, F.pmod(F.xxhash64("anchor", part), F.lit(1 + total // BUCKET_SUFFIXES)).alias("bucket"),
+        F.col("parts").isNotNull().alias("split"))
+
+
+def repeated_ranges(windows: DataFrame, again: DataFrame) -> DataFrame:
+    """First and last repeated window of each run in a text: ``anchor``, ``copy``, ``first``, ``last``.
+
+    ``windows`` has such runs, and single windows with their hash ``window``, of which those in ``again`` count.
+    """
+    single = windows.where("window is not null")
+    nth = F.row_number().over(Window.partitionBy("anchor", "copy").orderBy("first"))
+    runs = (single.join(again, ["anchor", "window"]).select("anchor", "copy", "first", (F.col("first") - nth).alias("run"))
+            .groupBy("anchor", "copy", "run").agg(F.min("first").alias("least"), F.max("first").alias("last")))
+    return windows.where("window is null").select("anchor", "copy", "first", "last").unionByName(
+        runs.select("anchor", "copy", F.col("least").alias("first"), "last"))
+
+
 def repeated_spans(source: DataFrame) -> DataFrame:
     """Bytes that repeated windows cover: ``id``, ``mark``, and ``spans`` of start and end that may overlap.
 
@@ -169,69 +205,85 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     spark = source.sparkSession
     folder = new_work_dir(spark, "repeats")
 
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 20):
             data, rows = byte_column(batch.column("text"))
-            places, hashes, _, _ = anchors(data, rows)
-            of = pa.array(np.searchsorted(rows, places, "right") - 1)
-            yield pa.record_batch({"id": batch.column("id").take(of), "mark": batch.column("mark").take(of),
-                                   "anchor": pa.array(hashes.view(np.int64))})
-
-    source.mapInArrow(sample, "id long, mark long, anchor long").write.parquet(f"{folder}/anchors")
-    found = spark.read.parquet(f"{folder}/anchors")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found.join(twice, "anchor").groupBy("id", "mark").agg(F.collect_set("anchor").alias("anchors")).write.parquet(
-        f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    total = repeated.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_SUFFIXES
+            places, hashes, first, last = anchors(data, rows)
+            of = np.searchsorted(rows, places, "right") - 1
+            yield pa.record_batch({
+                "id": batch.column("id").take(pa.array(of)), "mark": batch.column("mark").take(pa.array(of)),
+                "anchor": hashes.view(np.int64), "copy": range_hashes(data, first, last - first + LENGTH).view(np.int64),
+                "begin": first - rows[of], "ahead": (places - first).astype(np.int16), "more": (last - first).astype(np.int16)})
+
+    found = stored(source.mapInArrow(
+        sample, "id long, mark long, anchor long, copy long, begin long, ahead short, more short"), "anchors")
+    # Counts are stored before they are joined: only then can Spark split a join's crowded partitions.
+    twice = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "twice")
+    members = stored(found.join(twice, "anchor"), "members")
+    texts = stored(distinct_texts(members), "texts")
+    chosen = stored(in_buckets(texts).groupBy("id", "mark").agg(F.collect_list(F.struct(
+        "bucket", "split", "anchor", "copy", "times", "begin", "ahead", "more")).alias("own")), "chosen")
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in text_slices(batches, "text", 8 << 20):
+            keys = zip(batch.column("id").to_pylist(), batch.column("mark").to_pylist())
+            new = [row for row, key in enumerate(keys) if not (key in sent or sent.add(key))]  # repeated rows once
+            batch = batch.take(pa.array(new, pa.int64()))
             data, rows = byte_column(batch.column("text"))
-            places, hashes, first, last = anchors(data, rows)
-            keep = np.isin(hashes, np.asarray(batch.column("anchors").flatten()).view(np.uint64))
-            places, hashes, first, last = places[keep], hashes[keep], first[keep], last[keep]
-            of = np.searchsorted(rows, places, "right") - 1
-            ids, marks = np.asarray(batch.column("id")), np.asarray(batch.column("mark"))
-            bucket, whole = (hashes % np.uint64(buckets)).astype(np.int64), data.tobytes()
+            sizes, own = np.asarray(batch.column("own").value_lengths()), batch.column("own").flatten()
+            bucket, split, anchor, copy, times, begin, ahead, more = (np.asarray(own.field(k)) for k in range(8))
+            first, whole = np.repeat(rows[:-1], sizes) + begin, data.tobytes()
             order = np.argsort(bucket, kind="stable")
-            for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                if len(own):
-                    suffixes = [whole[p:b + LENGTH] + whole[a:p][::-1]
-                                for p, a, b in zip(places[own].tolist(), first[own].tolist(), last[own].tolist())]
-                    sort = sorted(range(len(own)), key=suffixes.__getitem__)
-                    own = own[sort]
-                    yield pa.record_batch({"bucket": pa.array(bucket[own[:1]]), "run": [pickle.dumps((
-                        *front_coded([suffixes[k] for k in sort]), (places - first)[own].astype(np.int16),
-                        (last - first)[own].astype(np.int16), (first - rows[of])[own], ids[of[own]], marks[of[own]]))]})
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                if len(part):
+                    suffixes = [whole[a + p:a + b + LENGTH] + whole[a:a + p][::-1]
+                                for a, p, b in zip(first[part].tolist(), ahead[part].tolist(), more[part].tolist())]
+                    sort = sorted(range(len(part)), key=suffixes.__getitem__)
+                    part = part[sort]
+                    yield pa.record_batch({"bucket": pa.array(bucket[part[:1]]), "run": [pickle.dumps((
+                        *front_coded([suffixes[k] for k in sort]),
+                        *(values[part] for values in (ahead, more, anchor, copy, times, split))))]})
 
     def merge(table: pa.Table) -> pa.Table:
         runs = [pickle.loads(run.as_py()) for run in table["run"]]
-        texts, counts, times, members, before = [], [], [], [], None
+        starts = np.cumsum([0, *[len(run[2]) for run in runs]]).tolist()
+        texts, origins, before = [], [], None
         for shared, suffix, run, place in merged([run[:2] for run in runs]):
-            ahead, more = int(runs[run][2][place]), int(runs[run][3][place])
-            if not (before == (len(suffix), ahead) and shared == len(suffix)):
+            ahead = int(runs[run][2][place])
+            if not (before == (len(suffix), ahead) and shared == len(suffix)):  # repeated rows of several tasks once
                 right = len(suffix) - ahead
                 texts.append(suffix[right:][::-1] + suffix[:right])
-                counts.append(more + 1)
-                times.append(0)
+                origins.append(starts[run] + place)
                 before = (len(suffix), ahead)
-            times[-1] += 1
-            members.append((len(texts) - 1, run, place))
-        of, first, last = repeated_windows(texts, np.array(counts), np.array(times))
-        own, run, place = np.array(members).T
-        begin, end = np.searchsorted(of, own), np.searchsorted(of, own, "right")
-        each = np.repeat(np.arange(len(own)), end - begin)
-        window = begin[each] + np.arange(len(each)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin)
-        starts = np.cumsum([0, *[len(r[4]) for r in runs]])[run] + place
-        base, ids, marks = (np.concatenate([r[k] for r in runs])[starts][each] for k in (4, 5, 6))
-        return pa.table({"id": ids, "mark": marks, "start": base + first[window], "end": base + last[window] + LENGTH})
-
-    size = 8 * total + 32 * repeated.count()
-    suffixes = source.join(bounded(repeated, size), ["id", "mark"]).mapInArrow(send, "bucket long, run binary")
-    spans = suffixes.groupBy("bucket").applyInArrow(merge, "id long, mark long, start long, end long")
-    return spans.groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        more, anchor, copy, times, split = (np.concatenate([run[k] for run in runs])[origins] for k in range(3, 8))
+        of, nth, hashes = window_hashes(texts, more.astype(np.int64) + 1)
+        _, places = np.unique(hashes, return_inverse=True)
+        again = (np.bincount(places, times[of])[places] > 1) & ~split[of]
+        edge = np.append(True, of[1:] != of[:-1])
+        first = np.flatnonzero(again & (edge | np.append(True, ~again[:-1])))
+        last = np.flatnonzero(again & (np.append(edge[1:], True) | np.append(~again[1:], True)))
+        single = np.flatnonzero(split[of])
+        rows = of[np.append(first, single)]
+        window = pa.array(hashes[np.append(first, single)].view(np.int64), mask=np.arange(len(rows)) < len(first))
+        return pa.table({"anchor": anchor[rows], "copy": copy[rows], "first": nth[np.append(first, single)],
+                         "last": nth[np.append(last, single)], "window": window, "times": times[rows]})
+
+    size = 64 * texts.count() + 32 * chosen.count()
+    suffixes = source.join(bounded(chosen, size), ["id", "mark"]).mapInArrow(send, "bucket long, run binary")
+    windows = stored(suffixes.groupBy("bucket").applyInArrow(
+        merge, "anchor long, copy long, first long, last long, window long, times long"), "windows")
+    again = stored(windows.where("window is not null").groupBy("anchor", "window").agg(F.sum("times").alias("n"))
+                   .where("n > 1").select("anchor", "window"), "again")
+    ranges = stored(repeated_ranges(windows, again), "ranges")
+    spans = members.join(bounded(ranges, 32 * ranges.count()), ["anchor", "copy"]).select(
+        "id", "mark", F.struct((F.col("begin") + F.col("first")).alias("start"),
+                               (F.col("begin") + F.col("last") + LENGTH).alias("end")).alias("span"))
+    return spans.groupBy("id", "mark").agg(F.collect_set("span").alias("spans"))
 
 
 def with_spans(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
