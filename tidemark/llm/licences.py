@@ -50,13 +50,19 @@ KNOWN = [
 SPELLINGS = [(r"licence", "license"), (r"non-infringement", "noninfringement"), (r"https?://(www\.)?", ""),
              (r"\bversion (?=[0-9])|\bv(?=[0-9])", ""), (r"sub-license", "sublicense"), (r"&", " and ")]
 
-#: Lines that name an owner or a year and are no part of a licence.
-OWNER_LINE = r"^[\W_]*(copyright\b(?! (notice|holder))|\(c\)|©).*$"
+#: What names an owner at the head of a line and is no part of a licence, up to the end of its sentence.
+#: "(c)" alone also numbers the items of a list, so a year must follow it; "copyright" also begins lines of
+#: a licence's own text, so a sign, a year or a name must follow it.
+OWNER = (r"^[\W_]*(?:(?i:copyright)[\s:]*(?:(?i:\(c\)|©)|[\[<{(]|(?:19|20)\d\d|"
+         r"(?!(?i:notice|holder|owner|licen[sc]e|law|act|and|or|in|on|is|of|by|to|the|for|treat|protect|interest|statement|disclaimer)"
+         r")\p{Lu})|©|(?i:\(c\))\s*(?:(?i:copyright)|(?:19|20)\d\d)).*?"
+         r"(?:(?<![\s.]\p{L}|\b(?:Dr|Mr|Ms|St|Mrs|Prof))[.>;]\s+(?=\p{Lu})"
+         r"|[\s.,;]+(?=(?i:all rights reserved|(?:licen[sc]ed|released) under))|$)")
 
 
 def canonical_line(line: Column) -> Column:
     """A line in lower case, without owners, punctuation and repeated white space, in one spelling."""
-    line = F.regexp_replace(F.lower(line), OWNER_LINE, "")
+    line = F.lower(F.regexp_replace(line, OWNER, ""))
     for pattern, kept in SPELLINGS:
         line = F.regexp_replace(line, pattern, kept)
     return F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
@@ -73,7 +79,8 @@ def canonical_lines(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The digests of all known texts: ``digest``, ``licence``."""
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN])
+    known = [*KNOWN, *[(name, f"All rights reserved.\n{text}") for name, text in KNOWN if "\n" in text]]
+    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
     return spark.range(1).select(F.inline(rows)).select(digest(canonical_lines(F.col("text"))).alias("digest"), "licence").dropDuplicates(["digest"])
 
 
