@@ -7,6 +7,9 @@ done by Spark's own functions.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,59 @@ KNOWN = [
     ("proprietary", "All rights reserved."), ("proprietary", "Proprietary and confidential."),
 ]
 
+#: Titles that may stand above a text that does not begin with its own.
+TITLES = {"BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD License",
+                           'BSD 3-Clause "New" or "Revised" License']}
+
+#: Names by which notices call a licence.
+NAMES = {
+    "MIT": ["MIT License", "MIT"], "ISC": ["ISC License", "ISC"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache-2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU Library General Public License, version 2 or later"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0"],
+    **{f"MPL-{v}": [f"Mozilla Public License, version {v}", f"Mozilla Public License {v}", f"MPL {v}"] for v in ("1.1", "2.0")},
+    **{f"GFDL-{v}": [f"GNU Free Documentation License, version {v}", f"GFDL {v}"] for v in ("1.2", "1.3")},
+}
+_GNU = {"GPL": ("General Public License", ["1.0", "2.0", "3.0"]), "AGPL": ("Affero General Public License", ["3.0"]),
+        "LGPL": ("Lesser General Public License", ["2.1", "3.0"])}
+for _short, (_long, _versions) in _GNU.items():
+    for _version in _versions:
+        NAMES[f"{_short}-{_version}"] = [
+            f"{name}{number}{later}" for number in {_version, _version.removesuffix(".0")}
+            for name in (f"GNU {_long}, version ", f"GNU {_short} version ", f"{_short} version ", f"{_short}v")
+            for later in ("", " only", " or later", " or any later version", " or (at your option) any later version")]
+for _kind, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_kind}-{_version}"] = [f"CC {_kind} {_version}", *[
+            f"Creative Commons {_long} {_version}{end}" for end in ("", " License", " International License", " Unported License")]]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Identifier and text of all known licences and notices, with the headings that may stand above a whole text."""
+    whole = [(name, text) for name, text in KNOWN if "\n" in text]
+    for file in files("tidemark.llm").joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").removesuffix(".regents"), file.read_text("utf-8")
+        whole += [(name, text), *[(name, f"{title}\n{text}") for title in TITLES.get(name, [])]]
+        if "END OF TERMS AND CONDITIONS" in text:  # often copied without the advice on its use that follows
+            whole.append((name, text[:text.index("END OF TERMS AND CONDITIONS")] + "END OF TERMS AND CONDITIONS"))
+    reserved = []
+    for name, text in (known for known in whole if len(known[1]) < 4000):  # longer ones begin with a notice of their own
+        title = next((title for title in ["MIT License", "The MIT License (MIT)", "ISC License", *TITLES.get(name, [])]
+                      if text.startswith(f"{title}\n")), "")
+        reserved.append((name, f"{title}\nAll rights reserved.\n{text[len(title):]}"))
+    notices = [(licence, f"{verb} under {the}{name}") for licence, names in NAMES.items() for name in names
+               for the in ("", "the ", "a ") for verb in ("Licensed", "Released", "Distributed", *[
+                   f"This {what} is {done}" for what in ("work", "project", "software", "program", "file")
+                   for done in ("licensed", "released", "distributed")])]
+    tags = [(name, f"SPDX-License-Identifier: {name}{end}") for name in NAMES for end in ("", "-only", "-or-later")
+            if not end or "GPL" in name or "GFDL" in name]
+    return [*KNOWN, *whole, *reserved, *notices, *tags]
+
 #: Spellings that mean the same: pattern and the form kept, on lower-case text.
 SPELLINGS = [(r"licence", "license"), (r"non-infringement", "noninfringement"), (r"https?://(www\.)?", ""),
              (r"\bversion (?=[0-9])|\bv(?=[0-9])", ""), (r"sub-license", "sublicense"), (r"&", " and ")]
@@ -79,9 +135,9 @@ def canonical_lines(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The digests of all known texts: ``digest``, ``licence``."""
-    known = [*KNOWN, *[(name, f"All rights reserved.\n{text}") for name, text in KNOWN if "\n" in text]]
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in known])
-    return spark.range(1).select(F.inline(rows)).select(digest(canonical_lines(F.col("text"))).alias("digest"), "licence").dropDuplicates(["digest"])
+    names, texts = zip(*known_texts())
+    known = spark.createDataFrame(pa.table({"licence": names, "text": texts}))
+    return known.select(digest(canonical_lines(F.col("text"))).alias("digest"), "licence").dropDuplicates(["digest"])
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_column: str = "doc_id",
