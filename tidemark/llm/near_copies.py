@@ -57,9 +57,9 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             marks = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(filled * 2)]), pa.int32()),
                 pa.array(prints.view(np.int64).ravel()))
-            yield pa.record_batch({"id": batch.column("id"), "size": pa.array(sizes), "print": marks, "bands": lists})
+            yield pa.record_batch({"id": batch.column("id"), "mark": batch.column("mark"), "size": pa.array(sizes), "print": marks, "bands": lists})
 
-    return docs.mapInArrow(work, "id long, size long, print array<long>, bands array<long>")
+    return docs.mapInArrow(work, "id long, mark long, size long, print array<long>, bands array<long>")
 
 
 def linked(members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -114,50 +114,66 @@ def linked(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.mapInArrow(work, "a long, b long").where("a <> b")
 
 
-def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
-                text_column: str = "text") -> DataFrame:
-    """One row per document with its group of near copies.
-
-    Columns: ``doc_id``, ``n_shingles`` (distinct runs of ``words`` words; a shorter text is one run),
-    ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that is the document
-    itself). Two texts are linked if ``percent`` of their united shingles are in both.
+def judged(docs: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Each row's ``id``, the ``mark`` of its text, the ``size`` of its set, its ``component`` and whether it is ``kept``.
 
-    Words are separated by space and the controls 0x09 to 0x0D; A-Z count as a-z. A text without words, or
-    null, has no shingles and no links. Equal texts share one comparison, however many they are. Rows that
-    repeat an id are judged each on its text and get the same component if the texts are alike. An empty
-    table gives no rows. Other columns are left out.
+    Sets are linked by their fingerprints, since rows with other texts may share an id.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-copies")
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                         F.xxhash64(text_column).alias("mark"))
     signatures(source, words).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    sets = signed.where("size > 0").groupBy("print").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "mark")))
+    sets = signed.where("size > 0").groupBy("print").agg(first.alias("first"), F.min("bands").alias("bands")).select(
+        "print", F.col("print")[0].alias("node"), "first.id", "first.mark", "bands")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    lowest = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    families = connected_components(banded.join(lowest, "band").select("id", "least"))
+    banded = sets.select("node", F.explode("bands").alias("band"))
+    lowest = banded.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    families = connected_components(banded.join(lowest, "band").select("node", "least"))
     sized = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), "blocks")
     families.join(sized, "component").select("id", "component", "blocks", own.alias("block")).write.parquet(
         f"{folder}/families")
-    families = spark.read.parquet(f"{folder}/families").join(sets.select("id", "print"), "id")
+    families = spark.read.parquet(f"{folder}/families").withColumnRenamed("id", "node").join(
+        sets.select("node", "id", "mark", "print"), "node")
     if spark.read.parquet(f"{folder}/families").count() <= BROADCAST_IDS:
         families = F.broadcast(families)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = (source.join(families, "id").withColumn("other", other)
+    members = (source.join(families, ["id", "mark"]).withColumn("other", other)
                .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
-                       "id", "text", "print")
+                       F.col("node").alias("id"), "text", "print")
                .repartition("group").sortWithinPartitions("group"))
-    components = connected_components(linked(members, words, percent))
+    components = connected_components(linked(members, words, percent)).withColumnRenamed("id", "node")
+    components.join(sets, "node").groupBy("component").agg(F.min(F.struct("id", "mark")).alias("first")).write.parquet(
+        f"{folder}/first")
+    labels = components.join(spark.read.parquet(f"{folder}/first"), "component").select("node", "first")
+
+    classes = sets.join(labels, "node", "left").select("print", F.coalesce("first", F.struct("id", "mark")).alias("first"))
+    found = signed.select("id", "mark", "size", "print").join(classes, "print", "left")
+    component = F.coalesce("first.id", "id")
+    return found.select("id", "mark", "size", component.alias("component"), (
+        (component == F.col("id")) & (F.coalesce("first.mark", "mark") == F.col("mark"))).alias("kept"))
+
 
-    classes = sets.join(components, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
-    found = signed.select("id", "size", "print").join(classes, "print", "left")
-    component = F.coalesce("component", "id")
-    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-                        component.alias("component_id"), (component == F.col("id")).alias("kept"))
+def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                text_column: str = "text") -> DataFrame:
+    """One row per document with its group of near copies.
+
+    Columns: ``doc_id``, ``n_shingles`` (distinct runs of ``words`` words; a shorter text is one run),
+    ``component_id`` (the smallest id reachable over links) and ``kept`` (whether that is the document
+    itself). Two texts are linked if ``percent`` of their united shingles are in both.
+
+    Words are separated by space and the controls 0x09 to 0x0D; A-Z count as a-z. A text without words, or
+    null, has no shingles and no links. Equal texts share one comparison, however many they are. Rows that
+    repeat an id are judged each on its text and get the same component if the texts are alike. An empty
+    table gives no rows. Other columns are left out.
+    """
+    return judged(docs, words, percent, id_column, text_column).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), "kept")
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -167,13 +183,12 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_c
     The document with the smallest id stays. Of rows that repeat both id and text, one stays.
     """
     ids = docs.select(F.col(id_column).alias("id"))
-    copies = near_copies(docs, words, percent, id_column, text_column).where("not kept").select(
-        F.col("doc_id").alias("id")).distinct()
+    copies = judged(docs, words, percent, id_column, text_column).where("not kept").select("id", "mark").distinct()
     folder = new_work_dir(docs.sparkSession, "near-copies")
     copies.write.parquet(f"{folder}/copies")
     copies = docs.sparkSession.read.parquet(f"{folder}/copies")
     left = docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies,
-                     docs[id_column] == copies["id"], "left_anti")
+                     (docs[id_column] == copies["id"]) & (F.xxhash64(docs[text_column]) == copies["mark"]), "left_anti")
     twice = ids.groupBy("id").count().where("count > 1").select("id")
     if twice.isEmpty():
         return left
