@@ -46,6 +46,15 @@ def test_nearest_reaches_its_recall(spark):
     assert sum(hits) / (5 * len(hits)) >= 0.9 and found[100][0][0] == 101
 
 
+def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
+    from tidemark.llm import nearest
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
+    monkeypatch.setattr(nearest, "calibrated", lambda tree, rows, count: 1)
+    _, table = vectors_of(spark)
+    found = nearest.nearest(table, F.col("id") % 50 == 0).groupBy("query_id").count().collect()
+    assert found and {r["count"] for r in found} == {5}
+
+
 def test_empty_tables(spark):
     from tidemark.llm.nearest import nearest
     from tidemark.llm.top_products import top_products

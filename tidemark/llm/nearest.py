@@ -57,13 +57,14 @@ class Tree:
         centres = np.stack(self.centres)
         return ((centres ** 2).sum(axis=1) - 2 * queries @ centres.T).tolist()
 
-    def visits(self, distances: list[float], most: int) -> list[int]:
-        """The first ``most`` leaves for a query's distances, best bin first."""
-        queue, found = [(distances[0], 0)], []
-        while queue and len(found) < most:
+    def visits(self, distances: list[float], most: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``most`` leaves for a query's distances, best bin first, and more until they hold ``rows`` rows."""
+        queue, found, held = [(distances[0], 0)], [], 0
+        while queue and (len(found) < most or held < rows):
             node = heapq.heappop(queue)[1]
             if not self.children[node]:
                 found.append(self.leaf[node])
+                held += 0 if sizes is None else int(sizes[self.leaf[node]])
             for child in self.children[node]:
                 heapq.heappush(queue, (distances[child], child))
         return found
@@ -170,7 +171,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
             for at in range(0, len(whole), QUERY_ROWS):
                 batch, found = whole.slice(at, QUERY_ROWS), []
                 for row, distances in enumerate(tree.distances(unit(matrix(batch.column("vector"), width)))):
-                    leaves = np.sort(tree.visits(distances, most))
+                    leaves = np.sort(tree.visits(distances, most, sizes, count + 1))
                     leaves, spread = np.repeat(leaves, parts[leaves]), parts[leaves]
                     of = first[leaves] + np.arange(len(leaves)) - np.repeat(np.cumsum(spread) - spread, spread)
                     cuts = np.flatnonzero(np.diff(of, prepend=-1))
