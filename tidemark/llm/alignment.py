@@ -31,7 +31,7 @@ from tidemark.llm.text_pieces import WORD_PATTERN, flat, read_ranks
 from tidemark.session import new_work_dir
 
 #: Bytes of text aligned together; documents of a slice share one list of pairs.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 #: White space beside a space (there is one before the text), where the vocabularies may cut differently; such a text
 #: is encoded whole.
