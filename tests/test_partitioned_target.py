@@ -127,3 +127,36 @@ def test_every_null_key_row_of_a_batch_is_kept(spark):
     # made-up batch: two rows without a key
     target.merge(spark.createDataFrame([(None, "n1", t0), (None, "n2", t0)], SCHEMA), order_by=["ts"])
     assert sorted(r["v"] for r in target.read().collect()) == ["a", "n1", "n2"]
+
+
+def test_a_column_that_a_batch_adds_is_kept(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["RECID"], width=10)
+    t0 = dt.datetime(2026, 1, 1)
+    target.replace(spark.createDataFrame([(1, "old", t0), (2, "old", t0), (15, "old", t0)], SCHEMA))
+    before = _files(target)
+    # made-up batches: the source has gained a column, then lacks another
+    target.merge(spark.createDataFrame([(2, "new", t0, "x")], f"{SCHEMA}, added string"), order_by=["ts"])
+    assert _files(target)[f"{PARTITION_COLUMN}=1"] == before[f"{PARTITION_COLUMN}=1"]
+    assert sorted(map(tuple, target.read().select("RECID", "v", "added").collect())) == [
+        (1, "old", None), (2, "new", "x"), (15, "old", None)]
+    target.merge(spark.createDataFrame([(15, t0, "y")], "RECID long, ts timestamp_ntz, added string"), order_by=["ts"])
+    target.merge(spark.createDataFrame([(1, "z", t0, "z", 5)], f"{SCHEMA}, added string, more int"), order_by=["ts"],
+                 newer_wins=True)
+    assert sorted(map(tuple, target.read().select("RECID", "v", "added", "more").collect())) == [
+        (1, "z", "z", 5), (2, "new", "x", None), (15, "old", "y", None)]
+
+
+def test_several_keys_are_partitioned_by_the_widest_number(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
+    target = PartitionedTarget(spark, path, ["company", "kind", "id"], buckets=20)
+    columns = "company string, kind int, id long, v string"
+    target.replace(spark.createDataFrame([("a", i % 3, 5000 + i, "old") for i in range(1000)], columns))
+    before = _files(target)
+    assert len(before) == 20 or len(before) == 21
+    # made-up batch of recent rows: one known key, one new company with a known id, one new id
+    touched = target.merge(spark.createDataFrame([("a", 0, 5999, "new"), ("b", 0, 5999, "ins"), ("a", 0, 6003, "ins")], columns))
+    after = _files(target)
+    assert len(touched) <= 2 and sum(after[part] != files for part, files in before.items()) <= 2
+    values = {(row.company, row.id): row.v for row in target.read().collect()}
+    assert len(values) == 1002 and values["a", 5999] == "new" and values["b", 5999] == "ins"

@@ -260,13 +260,16 @@ def run_summary(copy_log: DataFrame, run: str | None) -> DataFrame:
 def load_efficiency(copy_log: DataFrame) -> DataFrame:
     """Full against incremental loads per table.
 
-    A copy made by an incremental pipeline (name containing ``incremental``)
-    counts as an incremental load, any other named pipeline as a full
-    snapshot.  Per table: counts, rows, integer mean durations by type and
-    the ratio of mean full to mean incremental duration.
+    Loads log their type.  In older rows without one, a copy made by an
+    incremental pipeline (name containing ``incremental``) counts as an
+    incremental load, any other named pipeline as a full snapshot.  Per
+    table: counts, rows, mean durations by type and the ratio of mean full to
+    mean incremental duration.
     """
     name = F.lower(F.col("PipelineName"))
     kind = F.when(name.contains("incremental"), "Incremental").when(name.isNotNull(), "Full")
+    if "LoadType" in copy_log.columns:
+        kind = F.coalesce("LoadType", kind)
     ok = _ok(copy_log).withColumn("__kind", kind).filter(F.col("__kind").isNotNull())
     full, inc = F.col("__kind") == "Full", F.col("__kind") == "Incremental"
     dur = F.col("CopyDurationSeconds").cast("bigint")
@@ -319,7 +322,8 @@ def copy_anomaly_scores(copy_log: DataFrame, threshold: float = 3.5) -> DataFram
     Normal behaviour is learned per table from successful copies as robust
     centre and spread (median and median absolute deviation, from mergeable
     quantile summaries) of log duration, log MB written and log throughput.
-    A copy's score is its largest robust z-score; copies above ``threshold``
+    A copy's score is its largest robust z-score, or how far it is both long
+    and slow if that is more; copies above ``threshold``
     are flagged.  Repeated log rows (same ``LogID``) count once; they are
     removed once, and the stored copies serve all later steps.
     """
@@ -347,10 +351,12 @@ def copy_anomaly_scores(copy_log: DataFrame, threshold: float = 3.5) -> DataFram
         z = ((F.col(f"__{k}") - F.col(f"__{k}_med")) / scale)
         scored = scored.withColumn(f"{k}Z", F.round(z, 3))
         zs.append(F.abs(F.col(f"{k}Z")))
-    scored = scored.withColumn("AnomalyScore", F.greatest(*zs))
+    # A copy that takes long and moves little a second is slow twice over, though neither may stand out alone.
+    scored = scored.withColumn("SlownessZ", F.round((F.col("DurationZ") - F.col("ThroughputZ")) / F.sqrt(F.lit(2.0)), 3))
+    scored = scored.withColumn("AnomalyScore", F.greatest(*zs, "SlownessZ"))
     return scored.select("LogID", "PipelineRunID", "TableName", "CreatedDate", "CopyDurationSeconds",
                          "DataWrittenMB", "ThroughputMBps", "DurationZ", "SizeZ", "ThroughputZ",
-                         "AnomalyScore", (F.col("AnomalyScore") > F.lit(threshold)).alias("IsAnomaly"))
+                         "SlownessZ", "AnomalyScore", (F.col("AnomalyScore") > F.lit(threshold)).alias("IsAnomaly"))
 
 
 # ---------------------------------------------------------------- runners over a warehouse folder

@@ -332,8 +332,9 @@ def run_full_reload(spark: SparkSession, root: str) -> DataFrame:
     src = read_table(spark, root, "journal_lines")
     # rows equal in RECID and dbt_valid_from are copies of one version, so one copy is kept by those keys
     current = src.filter(F.col("dbt_valid_to").isNull())
-    full_reload(current, f"{work}/journal_lines", copies_by=["RECID", "dbt_valid_from"])
-    loaded = spark.read.parquet(f"{work}/journal_lines")
+    target = VersionedTarget(spark, f"{work}/journal_lines")
+    full_reload(current, target, copies_by=["RECID", "dbt_valid_from"])
+    loaded = target.read()
     mark = loaded.agg(high_watermark(loaded, "MODIFIEDDATETIME").alias("m")).first()["m"]
     from tidemark.sources import files
     files.write_text(spark, f"{work}/journal_lines.mark", _text(mark))
@@ -352,8 +353,9 @@ def run_seed_watermark(spark: SparkSession, root: str, as_of: str = "2027-01-01
         df = sources[row["SourceTable"]]
         if resolve_column(df, row["WatermarkColumn"]) is None:
             continue
-        full_reload(df, f"{work}/{row['SourceTable']}")
-        copied[row["SourceTable"]] = spark.read.parquet(f"{work}/{row['SourceTable']}")
+        target = VersionedTarget(spark, f"{work}/{row['SourceTable']}")
+        full_reload(df, target)
+        copied[row["SourceTable"]] = target.read()
     marks = table_marks(spark, state, copied).filter(F.col("column_found"))
     marks = marks.join(state.select("SourceSchema", F.col("SourceTable").alias("__table")), "__table")
     return st.seed_watermark(state, marks.select("SourceSchema", F.col("__table").alias("SourceTable"),

@@ -116,6 +116,25 @@ def reconcile_keys(layers: Sequence[tuple[str, DataFrame]], key: str = "key") ->
     return totals.select(F.inline(hops))
 
 
+def reconcile_rows(source: DataFrame, target: DataFrame, key: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """Every key that is not the same on both sides: missing, orphaned or different, and in which columns.
+
+    Both sides hold one row per key and have the source's columns.  NULL equals NULL; text compares exactly.  The sides
+    meet in one join on the key, which compares all columns at once.  Rows without a key match nothing.
+    """
+    columns = [c for c in source.columns if c != key and c not in ignored]
+    one = source.select(F.col(key).alias("__source"), *[F.col(c).alias(f"__s_{c}") for c in columns])
+    other = target.select(F.col(key).alias("__target"), *[F.col(c).alias(f"__t_{c}") for c in columns])
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"__s_{c}").eqNullSafe(F.col(f"__t_{c}")), F.lit(c))
+                                          for c in columns]))
+    issue = (F.when(F.col("__target").isNull(), "missing").when(F.col("__source").isNull(), "orphaned")
+             .when(F.size("__differing") > 0, "different"))
+    return (one.join(other, F.col("__source") == F.col("__target"), "full")
+            .withColumn("__differing", differing).withColumn("Issue", issue).filter(F.col("Issue").isNotNull())
+            .select(F.coalesce("__source", "__target").alias(key), "Issue",
+                    F.when(F.col("Issue") == "different", F.col("__differing")).alias("DifferingColumns")))
+
+
 def apply_retention(spark: SparkSession, log: DataFrame, active_path: str, archive_root: str, as_of: str,
                     days: int = 90, ts: str = "CreatedDate") -> DataFrame:
     """Move log rows strictly older than ``as_of - days`` to the ``yyyyMM`` archive of ``as_of``.

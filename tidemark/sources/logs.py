@@ -7,6 +7,8 @@ all appended files, so older rows show NULL in newer columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources import files
@@ -46,8 +48,14 @@ def init_logs(spark: SparkSession, root: str) -> None:
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
-def append_log(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a log; new columns are kept and merged on read."""
+def append_log(df: DataFrame, root: str, name: str, once: Sequence[str] | None = None) -> None:
+    """Append rows to a log; new columns are kept and merged on read.
+
+    With ``once``, rows whose values in these columns the log already has are left out, so a repeated run logs nothing
+    twice.
+    """
+    if once and files.exists(df.sparkSession, log_path(root, name)):
+        df = df.join(read_log(df.sparkSession, root, name).select(*once), list(once), "left_anti").select(*df.columns)
     df.write.mode("append").option("mergeSchema", "true").parquet(log_path(root, name))
 
 

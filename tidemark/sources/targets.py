@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.sources import files
 
@@ -83,18 +84,36 @@ def stage_batch(df: DataFrame, path: str, schema: str | None = None) -> int:
     return int(obs.get["rows"])
 
 
-def full_reload(df: DataFrame, path: str, copies_by: Sequence[str] | None = None) -> None:
+def full_reload(df: DataFrame, target: VersionedTarget, copies_by: Sequence[str] | None = None) -> None:
     """Replace the whole target with ``df`` (also how hard deletes are picked up).
 
+    The old version stays current until the new one is written, so a stopped reload leaves it readable.
     ``copies_by`` names columns that identify a row when equal rows are known
     to be copies; one copy of each is kept, comparing only those columns.
     """
-    if copies_by:
-        df = df.dropDuplicates(list(copies_by))
-    df.write.mode("overwrite").parquet(path)
+    target.write(df.dropDuplicates(list(copies_by)) if copies_by else df)
 
 
-REFRESH_MODES = ("full", "dataOnly", "calculate", "clearValues", "automatic")
+def refresh_table(fact: VersionedTarget, derived: Mapping[VersionedTarget, Callable[[DataFrame], DataFrame]],
+                  mode: str, fresh: DataFrame | None = None) -> None:
+    """Refresh a whole fact and the tables calculated from it.
+
+    * ``full``: replace every fact row by ``fresh``, then recalculate the derived tables;
+    * ``calculate``: recalculate the derived tables from the stored fact, which stays as it is.
+
+    Each table keeps its old version readable until its new one is complete.
+    """
+    if mode not in ("full", "calculate"):
+        raise ValueError(f"unknown refresh mode {mode!r} for a whole table")
+    if mode == "full":
+        if fresh is None:
+            raise ValueError("a full refresh needs the fact's fresh rows")
+        fact.write(fresh)
+    for table, build in derived.items():
+        table.write(build(fact.read()))
+
+
+REFRESH_MODES = ("full", "dataOnly", "clearValues", "automatic")
 
 
 def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str,
@@ -104,13 +123,12 @@ def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str,
     * ``full`` / ``dataOnly``: rewrite each requested partition from ``df``;
       a requested partition with no rows is cleared.
     * ``clearValues``: empty the requested partitions.
-    * ``calculate``: rebuild nothing from the source; stored rows stay.
     * ``automatic``: write only requested partitions not yet stored.
 
     Dynamic partition overwrite leaves every other partition's files alone;
     a requested partition that gets no rows is overwritten with an empty file.
-    An empty partition list or an unknown mode is an error.  Returns the
-    partitions written or cleared.
+    An empty partition list or an unknown mode is an error; :func:`refresh_table`
+    refreshes or recalculates whole tables.  Returns the partitions written or cleared.
     """
     if mode not in REFRESH_MODES:
         raise ValueError(f"unknown refresh mode {mode!r}")
@@ -119,8 +137,6 @@ def refresh_partitions(spark: SparkSession, df: DataFrame, path: str, by: str,
     requested = [str(p) for p in partitions]
     stored = {name.split("=", 1)[1] for name, is_dir in files.list_names(spark, path)
               if is_dir and name.startswith(f"{by}=")}
-    if mode == "calculate":
-        return []
     if mode == "automatic":
         requested = [p for p in requested if p not in stored]
         if not requested:
@@ -149,11 +165,14 @@ class PartitionedTarget:
 
     With a single integral key the partitions are key ranges of ``width``
     (record ids grow, so new rows and recent changes cluster in the newest
-    ranges); otherwise they are ``buckets`` hash buckets of the key.  A merge
+    ranges).  With several keys they are ranges of the integral key column
+    that spans most numbers, ``buckets`` of them over the rows first loaded;
+    without an integral key they are ``buckets`` hash buckets.  A merge
     reads only the touched partitions, merges them with the batch and writes
     them to a new version folder.  A small pointer file names the version of
-    every partition; it is replaced in one step once all new files are
-    written.  A job stopped before that leaves the table as it was, so a rerun
+    every partition, the ranges and the table's columns; it is replaced in one
+    step once all new files are written.  A column that a batch adds is kept:
+    partitions written before it read as NULL there.  A job stopped before that leaves the table as it was, so a rerun
     gives the same rows, and untouched partitions keep their files.  Replaced
     versions stay on disk for readers that still use them.
     """
@@ -166,27 +185,54 @@ class PartitionedTarget:
         self.width = width
         self.buckets = buckets
 
-    def _part(self, df: DataFrame) -> F.Column:
-        if len(self.keys) == 1 and dict(df.dtypes).get(self.keys[0]) in ("bigint", "int", "smallint", "tinyint"):
-            return F.floor(F.col(self.keys[0]) / F.lit(self.width)).cast("bigint")
+    def _pointer(self) -> dict:
+        text = files.read_text(self.spark, f"{self.path}/_CURRENT")
+        return json.loads(text) if text else {}
+
+    def _integral_keys(self, df: DataFrame) -> list[str]:
+        return [k for k in self.keys if dict(df.dtypes).get(k) in ("bigint", "int", "smallint", "tinyint")]
+
+    def _measured_ranges(self, df: DataFrame) -> list | None:
+        """The column and width of the key ranges for a table that begins with ``df``, or None for hash buckets."""
+        columns = self._integral_keys(df)
+        if not columns:
+            return None
+        if len(self.keys) == 1:
+            return [columns[0], self.width]
+        spans = df.agg(*[(F.max(c).cast("double") - F.min(c)).alias(c) for c in columns]).first().asDict()
+        column = max(columns, key=lambda c: spans[c] or 0)
+        return [column, int((spans[column] or 0) // self.buckets) + 1]
+
+    def _part(self, df: DataFrame, ranges: list | None) -> F.Column:
+        if ranges:
+            return F.floor(F.col(ranges[0]) / F.lit(ranges[1])).cast("bigint")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("bigint")
 
+    def _stored_part(self, df: DataFrame) -> F.Column:
+        """The partition of each row of a batch in the stored table."""
+        pointer = self._pointer()
+        single = [self.keys[0], self.width] if len(self.keys) == 1 and self._integral_keys(df) else None
+        return self._part(df, pointer.get("ranges", single))
+
     def _versions(self) -> dict[str, str]:
         """The version folder that holds each partition now, by partition folder."""
-        text = files.read_text(self.spark, f"{self.path}/_CURRENT")
-        return json.loads(text) if text else {}
+        return self._pointer().get("partitions", {})
 
     def _stored(self) -> DataFrame:
-        folders = [f"{self.path}/{version}/{part}" for part, version in sorted(self._versions().items())]
-        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("version")
+        pointer = self._pointer()
+        folders = [f"{self.path}/{version}/{part}" for part, version in sorted(pointer["partitions"].items())]
+        schema = StructType.fromJson(pointer["schema"])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("version")
 
-    def _write(self, df: DataFrame, kept: dict[str, str]) -> None:
+    def _write(self, df: DataFrame, kept: dict[str, str], ranges: list | None) -> None:
         """Write partitions as a new version, then point to them and to the ``kept`` ones."""
         version = f"version={uuid.uuid4().hex}"
         df.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.path}/{version}")
         written = [name for name, folder in files.list_names(self.spark, f"{self.path}/{version}")
                    if folder and name.startswith(f"{PARTITION_COLUMN}=")]
-        files.write_text(self.spark, f"{self.path}/_CURRENT", json.dumps(kept | dict.fromkeys(written, version)))
+        files.write_text(self.spark, f"{self.path}/_CURRENT", json.dumps({
+            "partitions": kept | dict.fromkeys(written, version), "ranges": ranges,
+            "schema": df.drop(PARTITION_COLUMN).schema.jsonValue()}))
 
     def exists(self) -> bool:
         """Whether the table holds data: replacing it with no rows leaves no partitions."""
@@ -197,7 +243,8 @@ class PartitionedTarget:
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(df.withColumn(PARTITION_COLUMN, self._part(df)), {})
+        ranges = self._measured_ranges(df)
+        self._write(df.withColumn(PARTITION_COLUMN, self._part(df, ranges)), {}, ranges)
 
     def stage(self, batch: DataFrame, path: str) -> tuple[int, list[int]]:
         """Stage ``batch`` at ``path``; returns its row count and the partitions it touches.
@@ -206,7 +253,7 @@ class PartitionedTarget:
         the batch is needed to find the partitions a merge will rewrite.
         """
         obs = Observation(f"stage-partitions-{uuid.uuid4().hex}")
-        (batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self._part(batch)).alias("parts"))
+        (batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(self._stored_part(batch)).alias("parts"))
          .write.mode("overwrite").parquet(path))
         return int(obs.get["rows"]), sorted(p for p in obs.get["parts"] if p is not None)
 
@@ -222,7 +269,7 @@ class PartitionedTarget:
         from tidemark.operators.incremental import merge_counts
 
         if touched is None:
-            tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
+            tagged = batch.withColumn(PARTITION_COLUMN, self._stored_part(batch))
             touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
         if self.exists():
             current = self._stored().filter(F.col(PARTITION_COLUMN).isin(touched))
@@ -250,7 +297,7 @@ class PartitionedTarget:
         if keys is not None and list(keys) != self.keys:
             raise ValueError(f"target is keyed on {self.keys}, not {list(keys)}")
         batch = one_row_per_key(batch, self.keys, order_by)
-        tagged = batch.withColumn(PARTITION_COLUMN, self._part(batch))
+        tagged = batch.withColumn(PARTITION_COLUMN, self._stored_part(batch))
         if touched is None:
             touched = sorted(r[0] for r in tagged.select(PARTITION_COLUMN).distinct().collect() if r[0] is not None)
         if not self.exists():
@@ -260,9 +307,12 @@ class PartitionedTarget:
         # NULL keys never match, yet their rows share one partition, which a batch with a NULL key
         # rewrites: read it as well, so the rows already stored there are kept.
         current = stored.filter(F.col(PARTITION_COLUMN).isin(touched) | F.col(PARTITION_COLUMN).isNull())
+        for column in batch.columns:
+            if column not in stored.columns:
+                current = current.withColumn(column, F.lit(None).cast(batch.schema[column].dataType))
         if newer_wins:
             merged = merge_newer(current, tagged, self.keys, order_by)
         else:
             merged = merge_upsert(current, tagged, self.keys)
-        self._write(merged.select(*stored.columns), self._versions())
+        self._write(merged.select(*current.columns), self._versions(), self._pointer()["ranges"])
         return touched
