@@ -2,22 +2,27 @@
 
 A passage of ``LENGTH`` bytes is repeated if the same bytes begin anywhere else. Every such window is tied to
 one anchor in it, chosen by content alone, so equal windows have equal anchors at equal places. Only the
-suffixes at anchors are sorted, with the bytes before them that their windows also cover:
+suffixes at anchors are sorted, each with the bytes before it that its windows also cover:
 
 1. Anchors whose next ``PREFIX`` bytes occur once in the corpus have no repeated window and drop out.
-2. Equal texts at the other anchors are counted by their hash, and one of each goes on.
-3. Each task sorts its suffixes into runs and sends them front-coded: a suffix without the beginning that
-   it shares with the one before.
+2. Equal texts at the other anchors are counted by a 64-bit hash. All windows of a text that occurs twice are
+   repeated, and where an anchor has a single text, nothing else is.
+3. Of the other texts, each task sorts its suffixes into runs and sends them front-coded: a suffix without the
+   beginning that it shares with the one before.
 4. A loser tree merges the runs of a bucket. It keeps the known common prefix of each contender with the
    last winner and compares only the bytes behind it.
-5. The windows of the merged suffixes are compared in full. Where one anchor has so many different texts
-   that they are split among buckets, Spark counts their windows over all buckets.
+5. The common prefixes of neighbours in the merged order say which suffixes share how many bytes. Those that also
+   share enough bytes before the anchor have a window in common.
 6. What is repeated in a text is so in all its copies.
+
+Where one anchor has so many different texts that no task should hold them all, they are split among buckets, and
+Spark counts their windows by hash over all buckets.
 """
 
 from __future__ import annotations
 
 import pickle
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,6 +49,9 @@ PART_SUFFIXES = 5_000
 #: Texts whose windows are hashed in one call, as hashing takes many times their bytes.
 TEXTS_AT_ONCE = 4096
 
+#: Bytes of one text searched for anchors together; that takes many times as much memory.
+PIECE_BYTES = 2 << 20
+
 #: What is known of documents is broadcast to their texts up to this many bytes; above, texts are shuffled.
 BROADCAST_BYTES = 64 << 20
 
@@ -87,6 +95,21 @@ def anchors(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return places[first], hashes[places[first]], windows[first], windows[last]
 
 
+def anchors_in_pieces(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same for a long text by itself, in pieces that overlap by less than a window.
+
+    An anchor whose windows lie in two pieces comes twice, each time with its own windows.
+    """
+    if len(rows) > 2 or len(data) <= PIECE_BYTES:
+        return anchors(data, rows)
+    parts = []
+    for at in range(0, len(data) - LENGTH + 1, PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES + LENGTH - 1]
+        places, hashes, first, last = anchors(piece, np.array([0, len(piece)]))
+        parts.append((places + at, hashes, first + at, last + at))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def common(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two strings that share ``known`` bytes."""
     size = min(len(a), len(b))
@@ -150,6 +173,39 @@ def merged(runs: list[tuple[np.ndarray, list[bytes]]]) -> Iterator[tuple[int, by
             node //= 2
 
 
+def shared_windows(shared: list[int], before: list[bytes]) -> list[tuple[int, int, int]]:
+    """Which windows neighbours in sorted order have in common: the text, and the least and most bytes before the anchor.
+
+    ``shared[k]`` is the common prefix of suffix ``k`` with the one before it, and ``before`` the bytes before each
+    anchor, the nearest first. Suffixes are joined into groups from the longest common prefix down. Within a group, the
+    one that shares most bytes before the anchor is next to a text in the order of these bytes, so each text
+    that joins the larger side meets its two neighbours there and no others.
+    """
+    found = []
+    order = sorted(range(len(before)), key=before.__getitem__)
+    rank = [0] * len(order)
+    for place, text in enumerate(order):
+        rank[text] = place
+    # A group is a run in the sorted order; its first and last suffix know it and each other.
+    group, first, last = [[place] for place in rank], list(range(len(order))), list(range(len(order)))
+    for k in sorted(range(1, len(shared)), key=shared.__getitem__, reverse=True):
+        if shared[k] < PREFIX:
+            break
+        small, large = sorted((group[k - 1], group[k]), key=len)
+        for place in small:
+            at = bisect(large, place)
+            for other in large[max(0, at - 1):at + 1]:
+                one, two = order[place], order[other]
+                most = common(before[one], before[two], 0)
+                if most + shared[k] >= LENGTH:
+                    found += [(one, LENGTH - shared[k], most), (two, LENGTH - shared[k], most)]
+            large.insert(at, place)
+        begin, end = first[k - 1], last[k]
+        group[begin] = group[end] = large
+        last[begin], first[end] = end, begin
+    return found
+
+
 def window_hashes(texts: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first ``counts`` windows of each text: the text, the window's place in it and its hash."""
     of = np.repeat(np.arange(len(texts)), counts)
@@ -168,20 +224,32 @@ def bounded(table: DataFrame, size: int) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def with_known(source: DataFrame, known: DataFrame, size: int, keep_all: bool) -> DataFrame:
+    """Documents with what is ``known`` of them, by ``id`` and ``mark``; with ``keep_all`` also all others.
+
+    If ``known`` has too many bytes to broadcast, only the texts that it names are shuffled.
+    """
+    keys = ["id", "mark"]
+    if size <= BROADCAST_BYTES:
+        return source.join(F.broadcast(known), keys, "left" if keep_all else "inner")
+    named = bounded(known.select(*keys), 32 * known.count())
+    found = source.join(named, keys, "left_semi").join(known, keys)
+    return found.unionByName(source.join(named, keys, "left_anti"), allowMissingColumns=True) if keep_all else found
+
+
 def distinct_texts(members: DataFrame) -> DataFrame:
     """Each text at an anchor once: how many ``times`` it occurs, and the ``id``, ``mark`` and ``begin`` of one place."""
     return members.groupBy("anchor", "copy", "ahead", "more").agg(
         F.count("*").alias("times"), *[F.first(c).alias(c) for c in ("id", "mark", "begin")])
 
 
-def in_buckets(texts: DataFrame) -> DataFrame:
-    """Distinct texts with the ``bucket`` that merges each, and whether the texts of its anchor are ``split``."""
-    total = texts.count()
-    parts = texts.groupBy("anchor").agg(F.ceil(F.count("*") / PART_SUFFIXES).cast("long").alias("parts")).where("parts > 1")
-    part = F.pmod("copy", F.coalesce("parts", F.lit(1).cast("long")))
-    return texts.join(bounded(parts, 16 * total // PART_SUFFIXES), "anchor", "left").select(
-        *texts.columns, F.pmod(F.xxhash64("anchor", part), F.lit(1 + total // BUCKET_SUFFIXES)).alias("bucket"),
-        F.col("parts").isNotNull().alias("split"))
+def in_buckets(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Texts of anchors that have several, with the ``bucket`` that merges each, and whether an anchor's are ``split``."""
+    total = kinds.agg(F.sum("kinds")).first()[0] or 0
+    parts = F.ceil(F.col("kinds") / PART_SUFFIXES).cast("long")
+    return texts.join(kinds, "anchor").select(
+        *texts.columns, F.pmod(F.xxhash64("anchor", F.pmod("copy", parts)), F.lit(1 + total // BUCKET_SUFFIXES)).alias("bucket"),
+        (parts > 1).alias("split"))
 
 
 def repeated_ranges(windows: DataFrame, again: DataFrame) -> DataFrame:
@@ -197,8 +265,28 @@ def repeated_ranges(windows: DataFrame, again: DataFrame) -> DataFrame:
         runs.select("anchor", "copy", F.col("least").alias("first"), "last"))
 
 
+def unite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's ``spans`` with those joined that meet or overlap."""
+    for batch in batches:
+        lists = batch.column("spans")
+        rows = np.repeat(np.arange(len(batch)), np.asarray(lists.value_lengths()))
+        start, end = (np.asarray(lists.flatten().field(k)) for k in range(2))
+        order = np.lexsort((start, rows))
+        rows, start, end = rows[order], start[order], end[order]
+        # Rows are set apart by more than any text is long, so that one running maximum serves all.
+        shift = rows * (end.max(initial=0) + 2)
+        reached = np.maximum.accumulate(end + shift)
+        opens = np.append(True, start[1:] + shift[1:] > reached[:-1])[:len(rows)]
+        first = np.flatnonzero(opens)
+        last = np.append(first[1:], len(rows))[:len(first)] - 1
+        spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reached - shift)[last])], ["start", "end"])
+        bounds = np.searchsorted(rows[first], np.arange(len(batch) + 1))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("mark"), pa.ListArray.from_arrays(
+            pa.array(bounds, pa.int32()), spans)], ["id", "mark", "spans"])
+
+
 def repeated_spans(source: DataFrame) -> DataFrame:
-    """Bytes that repeated windows cover: ``id``, ``mark``, and ``spans`` of start and end that may overlap.
+    """Bytes that repeated windows cover: ``id``, ``mark``, and ``spans`` of start and end that do not meet.
 
     ``source`` has ``id``, ``text`` and ``mark``, a hash of the text.
     """
@@ -212,7 +300,7 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 1 << 20):
             data, rows = byte_column(batch.column("text"))
-            places, hashes, first, last = anchors(data, rows)
+            places, hashes, first, last = anchors_in_pieces(data, rows)
             of = np.searchsorted(rows, places, "right") - 1
             yield pa.record_batch({
                 "id": batch.column("id").take(pa.array(of)), "mark": batch.column("mark").take(pa.array(of)),
@@ -225,7 +313,8 @@ def repeated_spans(source: DataFrame) -> DataFrame:
     twice = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "twice")
     members = stored(found.join(twice, "anchor"), "members")
     texts = stored(distinct_texts(members), "texts")
-    chosen = stored(in_buckets(texts).groupBy("id", "mark").agg(F.collect_list(F.struct(
+    kinds = stored(texts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
+    chosen = stored(in_buckets(texts, kinds).groupBy("id", "mark").agg(F.collect_list(F.struct(
         "bucket", "split", "anchor", "copy", "times", "begin", "ahead", "more")).alias("own")), "chosen")
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,49 +330,59 @@ def repeated_spans(source: DataFrame) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
-                    suffixes = [whole[a + p:a + b + LENGTH] + whole[a:a + p][::-1]
-                                for a, p, b in zip(first[part].tolist(), ahead[part].tolist(), more[part].tolist())]
-                    sort = sorted(range(len(part)), key=suffixes.__getitem__)
-                    part = part[sort]
+                    suffixes = sorted((whole[a + p:a + b + LENGTH], whole[a:a + p][::-1], k) for k, a, p, b in zip(
+                        part.tolist(), first[part].tolist(), ahead[part].tolist(), more[part].tolist()))
+                    part = np.array([k for *_, k in suffixes])
                     yield pa.record_batch({"bucket": pa.array(bucket[part[:1]]), "run": [pickle.dumps((
-                        *front_coded([suffixes[k] for k in sort]),
+                        *front_coded([suffix for suffix, *_ in suffixes]), [before for _, before, _ in suffixes],
                         *(values[part] for values in (ahead, more, anchor, copy, times, split))))]})
 
     def merge(table: pa.Table) -> pa.Table:
         runs = [pickle.loads(run.as_py()) for run in table["run"]]
         starts = np.cumsum([0, *[len(run[2]) for run in runs]]).tolist()
-        texts, origins, before = [], [], None
-        for shared, suffix, run, place in merged([run[:2] for run in runs]):
-            ahead = int(runs[run][2][place])
-            if not (before == (len(suffix), ahead) and shared == len(suffix)):  # repeated rows of several tasks once
-                right = len(suffix) - ahead
-                texts.append(suffix[right:][::-1] + suffix[:right])
-                origins.append(starts[run] + place)
-                before = (len(suffix), ahead)
-        more, anchor, copy, times, split = (np.concatenate([run[k] for run in runs])[origins] for k in range(3, 8))
-        of, nth, hashes = window_hashes(texts, more.astype(np.int64) + 1)
-        _, places = np.unique(hashes, return_inverse=True)
-        again = (np.bincount(places, times[of])[places] > 1) & ~split[of]
-        edge = np.append(True, of[1:] != of[:-1])
-        first = np.flatnonzero(again & (edge | np.append(True, ~again[:-1])))
-        last = np.flatnonzero(again & (np.append(edge[1:], True) | np.append(~again[1:], True)))
-        single = np.flatnonzero(split[of])
-        rows = of[np.append(first, single)]
-        window = pa.array(hashes[np.append(first, single)].view(np.int64), mask=np.arange(len(rows)) < len(first))
-        return pa.table({"anchor": anchor[rows], "copy": copy[rows], "first": nth[np.append(first, single)],
-                         "last": nth[np.append(last, single)], "window": window, "times": times[rows]})
-
-    size = 64 * texts.count() + 32 * chosen.count()
-    suffixes = source.join(bounded(chosen, size), ["id", "mark"]).mapInArrow(send, "bucket long, run binary")
+        ahead, more, anchor, copy, times, split = (np.concatenate([run[k] for run in runs]) for k in range(3, 9))
+        suffixes, before, shared, origins, known, least = [], [], [], [], set(), LENGTH
+        for prefix, suffix, run, place in merged([run[:2] for run in runs]):
+            origin = starts[run] + place
+            least = min(least, prefix)
+            if least < PREFIX:
+                known.clear()
+            text = copy[origin], ahead[origin], more[origin]
+            if text not in known:  # a repeated row may come from several tasks
+                known.add(text)
+                suffixes.append(suffix)
+                before.append(runs[run][2][place])
+                shared.append(least)
+                origins.append(origin)
+                least = LENGTH
+        origins = np.array(origins)
+        # In windows that begin ``ahead - p`` bytes into a text, p bytes lie before the anchor.
+        of, fewest, most = np.array(shared_windows(shared, before), np.int64).reshape(-1, 3).T
+        of, fewest, most = (values[(times[origins[of]] == 1) & ~split[origins[of]]] for values in (of, fewest, most))
+        rows = origins[of]
+        # Texts of an anchor that is split among buckets: each window with its hash.
+        apart = np.flatnonzero(split[origins])
+        single, nth, hashes = window_hashes([before[k][::-1] + suffixes[k] for k in apart], more[origins[apart]].astype(np.int64) + 1)
+        single = origins[apart][single]
+        windows = pa.array(np.append(np.zeros(len(rows), np.int64), hashes.view(np.int64)),
+                           mask=np.arange(len(rows) + len(single)) < len(rows))
+        return pa.table({"anchor": anchor[np.append(rows, single)], "copy": copy[np.append(rows, single)],
+                         "first": np.append(ahead[rows] - most, nth), "last": np.append(ahead[rows] - fewest, nth),
+                         "window": windows, "times": times[np.append(rows, single)]})
+
+    suffixes = with_known(source, chosen, 48 * (kinds.agg(F.sum("kinds")).first()[0] or 0), False).mapInArrow(
+        send, "bucket long, run binary")
     windows = stored(suffixes.groupBy("bucket").applyInArrow(
         merge, "anchor long, copy long, first long, last long, window long, times long"), "windows")
     again = stored(windows.where("window is not null").groupBy("anchor", "window").agg(F.sum("times").alias("n"))
                    .where("n > 1").select("anchor", "window"), "again")
-    ranges = stored(repeated_ranges(windows, again), "ranges")
+    copies = texts.where("times > 1").select("anchor", "copy", F.lit(0).cast("long").alias("first"), F.col("more").cast("long").alias("last"))
+    ranges = stored(repeated_ranges(windows, again).unionByName(copies), "ranges")
     spans = members.join(bounded(ranges, 32 * ranges.count()), ["anchor", "copy"]).select(
         "id", "mark", F.struct((F.col("begin") + F.col("first")).alias("start"),
                                (F.col("begin") + F.col("last") + LENGTH).alias("end")).alias("span"))
-    return spans.groupBy("id", "mark").agg(F.collect_set("span").alias("spans"))
+    return spans.groupBy("id", "mark").agg(F.collect_set("span").alias("spans")).mapInArrow(
+        unite, "id long, mark long, spans array<struct<start: bigint, end: bigint>>")
 
 
 def with_spans(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
@@ -296,7 +395,7 @@ def with_spans(docs: DataFrame, id_column: str, text_column: str, *others: Colum
     repeated_spans(source.select("id", "mark", "text")).write.parquet(folder)
     spans = spark.read.parquet(folder)
     size = spans.agg(F.sum(F.size("spans") * 16 + 32)).first()[0] or 0
-    return source.join(bounded(spans, size), ["id", "mark"], "left").drop("mark")
+    return with_known(source, spans, size, True).drop("mark")
 
 
 def cut(text: str, spans: list[dict] | None) -> tuple[bytes, int, int, int]:
