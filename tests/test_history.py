@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tidemark.plans.copy_reviews import anomaly_labels
-from tidemark.plans.history import updated_history
+from tidemark.plans.history import history_from_snapshots, updated_history
 from tidemark.plans.quality import reconcile_rows
 
 T0, T1, T2 = (dt.datetime(2026, month, 1) for month in (1, 2, 3))
@@ -45,3 +45,14 @@ def test_latest_clear_verdict_decides(spark):
                      ("d", "t", True, False, 0.5, 0.5)]
     (only,) = anomaly_labels(reviews.filter("LogID = 'c'"), log, scores).collect()
     assert only.Precision is None and only.Recall is None
+
+
+def test_snapshots_imply_a_history(spark):
+    """Made-up snapshots: row 1 never changes, 2 changes and changes back, 3 leaves and returns, 4 is NULL and repeated."""
+    days = ["2026-01-01 00:00:00", "2026-02-01 00:00:00", "2026-03-01 00:00:00"]
+    rows = [[(1, "a"), (2, "b"), (3, "c"), (4, None), (4, None)], [(1, "a"), (2, "B"), (4, None)], [(1, "a"), (2, "b"), (3, "c")]]
+    copies = {day: spark.createDataFrame(own, "id long, v string") for day, own in zip(days, rows)}
+    expected = [(1, "a", T0, None), (2, "b", T0, T1), (2, "B", T1, T2), (2, "b", T2, None), (3, "c", T0, T1), (3, "c", T2, None),
+                (4, None, T0, T2)]
+    found = history_from_snapshots(dict(reversed(copies.items())))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)

@@ -73,3 +73,18 @@ def test_efficiency_of_older_rows_goes_by_the_pipeline(spark):
                                 "TableName string, PipelineName string, LoadType string, CopyDurationSeconds int, "
                                 "RowsCopied long, ExecutionStatus string")
     assert [tuple(row) for row in copy_reports.load_efficiency(log).collect()] == [("a", 2, 1, 15, 1, 45.0, 20.0, 2.25)]
+
+
+def test_gained_and_dropped_columns_are_logged_and_merged(spark):
+    root = tempfile.mkdtemp(prefix="changed-")
+    target = PartitionedTarget(spark, f"{root}/t", ["company", "id"])
+    # made-up target and batch: ``old`` is gone from the source, ``new`` has come
+    target.replace(spark.createDataFrame([("a", 1, "x", T0), ("a", 2, "y", T0)], "company string, id long, old string, at timestamp_ntz"))
+    batch = spark.createDataFrame([("a", 2, 5, T0), ("b", 2, 6, T0)], "company string, id long, new int, at timestamp_ntz")
+    for _ in range(2):
+        mark_loads.merge_changed_columns(batch, target, "t", f"{root}/history", "2027-01-01 00:00:00", ["at"])
+        assert sorted(map(tuple, target.read().select("company", "id", "old", "new").collect())) == [
+            ("a", 1, "x", None), ("a", 2, "y", 5), ("b", 2, None, 6)]
+    logged = spark.read.parquet(f"{root}/history").collect()
+    assert ("new", "Added") in {(row.ColumnName, row.ChangeType) for row in logged}
+    assert ("old", "Removed") in {(row.ColumnName, row.ChangeType) for row in logged}

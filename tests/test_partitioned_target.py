@@ -149,11 +149,11 @@ def test_a_column_that_a_batch_adds_is_kept(spark):
 
 def test_several_keys_are_partitioned_by_the_widest_number(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="target-"), "t")
-    target = PartitionedTarget(spark, path, ["company", "kind", "id"], buckets=20)
+    target = PartitionedTarget(spark, path, ["company", "kind", "id"], buckets=20, range_rows=10)
     columns = "company string, kind int, id long, v string"
     target.replace(spark.createDataFrame([("a", i % 3, 5000 + i, "old") for i in range(1000)], columns))
     before = _files(target)
-    assert len(before) == 20 or len(before) == 21
+    assert 20 <= len(before) <= 21
     # made-up batch of recent rows: one known key, one new company with a known id, one new id
     touched = target.merge(spark.createDataFrame([("a", 0, 5999, "new"), ("b", 0, 5999, "ins"), ("a", 0, 6003, "ins")], columns))
     after = _files(target)

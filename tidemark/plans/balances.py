@@ -13,7 +13,7 @@ from tidemark.operators.relational import broadcast_if_small, current_rows, newe
 from tidemark.plans import REPORT_AS_OF, ledger, validation
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
-from tidemark.sources.targets import VersionedTarget, refresh_table
+from tidemark.sources.targets import VersionedTarget, refresh_partitions, refresh_table
 
 AMOUNT = "decimal(38,16)"
 
@@ -24,6 +24,24 @@ def period_balances(fact: DataFrame) -> DataFrame:
                                       F.sum("ReportingCurrencyAmount").cast(AMOUNT).alias("Balance"))
 
 
+def changed_periods(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Months whose fact rows are not the same in both facts, with the rows and amounts that changed.
+
+    Both facts hold distinct rows of the same columns; they meet in one grouping on whole rows.
+    """
+    columns = fresh.columns
+    tagged = (stored.select(*columns, F.lit(1).alias("__old"), F.lit(0).alias("__new"))
+              .unionByName(fresh.select(*columns, F.lit(0).alias("__old"), F.lit(1).alias("__new"))))
+    rows = tagged.groupBy(*columns).agg(F.max("__old").alias("__old"), F.max("__new").alias("__new"))
+    old, new, amount = F.col("__old") == 1, F.col("__new") == 1, F.col("ReportingCurrencyAmount")
+    periods = rows.groupBy(F.col("period").alias("Period")).agg(
+        F.count_if(old).alias("RowsBefore"), F.count_if(new).alias("RowsAfter"),
+        F.count_if(new & ~old).alias("RowsAdded"), F.count_if(old & ~new).alias("RowsRemoved"),
+        F.coalesce(F.sum(F.when(old, amount)), F.lit(0)).cast(AMOUNT).alias("AmountBefore"),
+        F.coalesce(F.sum(F.when(new, amount)), F.lit(0)).cast(AMOUNT).alias("AmountAfter"))
+    return periods.filter((F.col("RowsAdded") > 0) | (F.col("RowsRemoved") > 0))
+
+
 def newest_current(df: DataFrame, key: str) -> DataFrame:
     """One open version of each key: the one with the latest ``dbt_valid_from``."""
     return newest_by_key(current_rows(df), [key], ["dbt_valid_from"])
@@ -89,6 +107,23 @@ def run_ledger_balance_build(spark: SparkSession, root: str) -> DataFrame:
     return build_balances(spark, *tables, work, work.rsplit("/", 1)[-1], REPORT_AS_OF)
 
 
+def run_refresh_changed_periods(spark: SparkSession, root: str, stored_at: str = "2026-12-01 00:00:00",
+                                as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Rebuild only the months of the stored fact whose rows changed, and report what changed in each."""
+    work = new_work_dir(spark, "changed-periods")
+    lines, entries = read_table(spark, root, "journal_lines"), read_table(spark, root, "journal_entries")
+    ledger.ledger_fact_at(lines, entries, stored_at).write.partitionBy("period").parquet(f"{work}/fact")
+    fresh = VersionedTarget(spark, f"{work}/fresh")
+    fresh.write(ledger.ledger_fact_at(lines, entries, as_of))
+    report = VersionedTarget(spark, f"{work}/report")
+    stored = spark.read.parquet(f"{work}/fact").withColumn("period", F.col("period").cast("string"))
+    report.write(changed_periods(stored, fresh.read()))
+    periods = [row["Period"] for row in report.read().select("Period").collect()]  # one per month at most
+    if periods:
+        refresh_partitions(spark, fresh.read(), f"{work}/fact", "period", periods)
+    return report.read()
+
+
 def run_refresh_ledger_balances(spark: SparkSession, root: str, stored_at: str = "2026-12-01 00:00:00",
                                 as_of: str = REPORT_AS_OF) -> DataFrame:
     """Recalculate the balances of the fact stored earlier, then refresh the fact and its balances; both results."""
@@ -135,3 +170,13 @@ SELECT *, Debit + Credit AS Movement,
        SUM(Debit + Credit) OVER (PARTITION BY Selskab, MainAccount ORDER BY Period) AS ClosingBalance
 FROM months
 """
+
+REFRESH_CHANGED_PERIODS_SQL = f"""
+WITH rows AS (SELECT strftime(AccountingDate, '%Y%m') AS Period, ReportingCurrencyAmount AS amount, MAX(o) AS o, MAX(n) AS n
+              FROM (SELECT *, 1 AS o, 0 AS n FROM ({_FACT_AT.format(at="2026-12-01")})
+                    UNION ALL SELECT *, 0, 1 FROM ({_FACT_AT.format(at="2027-01-01")}))
+              GROUP BY RECID, GeneralJournalEntry, AccountingDate, ReportingCurrencyAmount)
+SELECT Period, SUM(o), SUM(n), COUNT(*) FILTER (o = 0), COUNT(*) FILTER (n = 0),
+       COALESCE(SUM(amount) FILTER (o = 1), 0), COALESCE(SUM(amount) FILTER (n = 1), 0)
+FROM rows GROUP BY Period HAVING COUNT(*) FILTER (o = 0) > 0 OR COUNT(*) FILTER (n = 0) > 0
+"""

@@ -6,6 +6,8 @@ which is NULL while it is open.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,25 @@ def updated_history(history: DataFrame, source: DataFrame, at: str) -> DataFrame
     after = rows.select(*columns, F.explode(F.when(known, F.col("__since")).otherwise(F.array(ntz_lit(at)))).alias(VALID_FROM),
                         F.when(known & ~F.col("__present"), ntz_lit(at)).alias(VALID_TO))
     return history.filter(F.col(VALID_TO).isNotNull()).unionByName(after).select(*history.columns)
+
+
+def history_from_snapshots(snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """The version history that dated full snapshots imply: one row per unbroken run of snapshots with an equal row.
+
+    A row is valid from the time of the run's first snapshot until the next snapshot after it, NULL if the run reaches
+    the last one.  All snapshots meet in one grouping on whole rows, which keeps of each row only the numbers of its
+    snapshots, so neither their order nor repeated rows matter.
+    """
+    times = sorted(snapshots)
+    columns = snapshots[times[0]].columns
+    rows = None
+    for number, time in enumerate(times):
+        part = snapshots[time].select(*columns, F.lit(number).alias("__in"))
+        rows = part if rows is None else rows.unionByName(part)
+    found = rows.groupBy(*columns).agg(F.array_sort(F.collect_set("__in")).alias("__in"))
+    first = F.filter("__in", lambda n: ~F.array_contains(F.col("__in"), n - 1))
+    last = F.filter("__in", lambda n: ~F.array_contains(F.col("__in"), n + 1))
+    runs = found.select(*columns, F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("__run"))
+    at = F.array(*[ntz_lit(time) for time in times])
+    return runs.select(*columns, F.get(at, F.col("__run.first")).alias(VALID_FROM),
+                       F.get(at, F.col("__run.last") + 1).alias(VALID_TO))

@@ -23,6 +23,7 @@ from tidemark.operators.incremental import resolve_column
 from tidemark.operators.marks import LOWEST_TIME, Mark, MarkState, mark_text, newest_mark, rows_between
 from tidemark.plans import REPORT_AS_OF
 from tidemark.plans.loads import erp_sources, mark_columns_present
+from tidemark.plans.quality import column_inventory, schema_drift
 from tidemark.session import new_work_dir
 from tidemark.sources.logs import COPY_LOG, LOG_SCHEMAS, append_log, read_log
 from tidemark.sources.tables import read_table
@@ -48,6 +49,19 @@ def load_past_mark(source: DataFrame, target: VersionedTarget | PartitionedTarge
     return new, rows
 
 
+def merge_changed_columns(batch: DataFrame, target: PartitionedTarget, table: str, schema_history: str, as_of: str,
+                          order_by: Sequence[str]) -> None:
+    """Merge a batch whose columns may differ from the target's, and log gained and dropped ones first.
+
+    The target gains the batch's new columns, NULL in its other rows, and keeps the values of columns that the batch
+    lacks.
+    """
+    spark = batch.sparkSession
+    drift = schema_drift(column_inventory(spark, {table: target.read()}), column_inventory(spark, {table: batch}), as_of)
+    drift.filter(F.col("ChangeType") != "Modified").write.mode("append").parquet(schema_history)
+    target.merge(batch, order_by=order_by)
+
+
 @dataclass
 class LoadedTable:
     """One table's load for the log."""

@@ -166,7 +166,8 @@ class PartitionedTarget:
     With a single integral key the partitions are key ranges of ``width``
     (record ids grow, so new rows and recent changes cluster in the newest
     ranges).  With several keys they are ranges of the integral key column
-    that spans most numbers, ``buckets`` of them over the rows first loaded;
+    that spans most numbers, up to ``buckets`` of them over the rows first loaded,
+    with ``range_rows`` rows or more each on average;
     without an integral key they are ``buckets`` hash buckets.  A merge
     reads only the touched partitions, merges them with the batch and writes
     them to a new version folder.  A small pointer file names the version of
@@ -178,12 +179,13 @@ class PartitionedTarget:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], width: int = 1_000_000,
-                 buckets: int = 256):
+                 buckets: int = 256, range_rows: int = 1_000):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.width = width
         self.buckets = buckets
+        self.range_rows = range_rows
 
     def _pointer(self) -> dict:
         text = files.read_text(self.spark, f"{self.path}/_CURRENT")
@@ -199,9 +201,10 @@ class PartitionedTarget:
             return None
         if len(self.keys) == 1:
             return [columns[0], self.width]
-        spans = df.agg(*[(F.max(c).cast("double") - F.min(c)).alias(c) for c in columns]).first().asDict()
+        spans = df.agg(F.count(F.lit(1)).alias("__rows"),
+                       *[(F.max(c).cast("double") - F.min(c)).alias(c) for c in columns]).first().asDict()
         column = max(columns, key=lambda c: spans[c] or 0)
-        return [column, int((spans[column] or 0) // self.buckets) + 1]
+        return [column, int((spans[column] or 0) // min(self.buckets, 1 + spans["__rows"] // self.range_rows)) + 1]
 
     def _part(self, df: DataFrame, ranges: list | None) -> F.Column:
         if ranges:
