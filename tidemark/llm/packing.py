@@ -25,6 +25,9 @@ from tidemark.session import new_work_dir
 
 END_ID = 1
 
+#: Bytes of text encoded together. Larger slices repeat more words, but a task's memory grows with them.
+SLICE_BYTES = 4 << 20
+
 
 def tokenized(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text",
               end_id: int = END_ID) -> DataFrame:
@@ -37,7 +40,7 @@ def tokenized(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_
         vocabulary = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=read_ranks(ranks_path),
                                        special_tokens={})
         part, done = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             pieces, codes, rows = coded_pieces(batch.column("text"))
             values, bounds = flat([*map(vocabulary.encode_ordinary, pieces), [end_id]])
             closed = np.insert(codes, rows[1:], len(pieces))

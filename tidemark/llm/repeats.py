@@ -41,7 +41,7 @@ LENGTH, PREFIX = 200, 73
 PLACES = LENGTH - PREFIX + 1
 
 #: Suffixes merged in one bucket, about.
-BUCKET_SUFFIXES = 50_000
+BUCKET_SUFFIXES = 25_000
 
 #: Different texts at one anchor that stay in one bucket; more are split.
 PART_SUFFIXES = 5_000
@@ -319,7 +319,7 @@ def repeated_spans(source: DataFrame) -> DataFrame:
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = set()
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             keys = zip(batch.column("id").to_pylist(), batch.column("mark").to_pylist())
             new = [row for row, key in enumerate(keys) if not (key in sent or sent.add(key))]  # repeated rows once
             batch = batch.take(pa.array(new, pa.int64()))
