@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,7 +22,10 @@ _powers = {}
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about ``size`` bytes of text, so that memory does not follow the batch size."""
+    """The batches in slices of about ``size`` bytes of text, so that memory does not follow the batch size.
+
+    After the last one, memory freed so far is given back.
+    """
     for batch in batches:
         texts = batch.column(column).cast(pa.large_string())
         ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)))
@@ -31,6 +35,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 16 <
             end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the machine: idle workers stay beside the JVM, and their allocators keep what was freed."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
 
 
 def byte_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
