@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text_arrays import text_slices
+from tidemark.llm.text_arrays import give_back, text_slices
 from tidemark.llm.text_pieces import WORD_PATTERN, coded_pieces, flat, gather, read_ranks
 from tidemark.session import new_work_dir
 
@@ -102,6 +102,7 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 2048, id_column: str =
                 "length": pa.array(np.diff(ends)), "ids": packed_ids(ids, ends),
                 "doc_tokens": pa.array(sizes[doc]), "sequence_id": pa.array(begin // length),
                 "offset": pa.array(begin % length)})
+        give_back()
 
     return stored.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, "
                                   "sequence_id long, offset long")

@@ -21,7 +21,7 @@ _LOWER[65:91] += np.uint64(32)
 _powers = {}
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``size`` bytes of text, so that memory does not follow the batch size.
 
     After the last one, memory freed so far is given back.
