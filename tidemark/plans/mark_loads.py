@@ -143,13 +143,3 @@ def run_incremental_load_log(spark: SparkSession, root: str, as_of: str = REPORT
     return read_log(spark, logs, COPY_LOG).filter(F.col("PipelineRunID") == run_id).select(
         "PipelineRunID", "TableName", "LoadType", "WatermarkColumn", "OldWatermarkValue", "NewWatermarkValue",
         "RowsCopied", "IncrementalRowsProcessed", "ExecutionStatus", "CreatedDate")
-
-
-# ---------------------------------------------------------------- the same results in SQL
-
-SEQUENCE_MARK_LOAD_SQL = """
-WITH mark AS (SELECT COALESCE(MAX(RecId), 0) AS s0 FROM journal_entries WHERE createdDateTime <= TIMESTAMP '2026-10-01')
-SELECT DISTINCT ON (RecId) e.* FROM journal_entries e, mark
-WHERE RecId > s0 OR dbt_valid_from <= TIMESTAMP '2026-10-01'
-ORDER BY RecId, dbt_valid_from DESC
-"""
