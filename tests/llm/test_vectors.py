@@ -55,6 +55,15 @@ def test_small_leaves_still_give_all_neighbours(spark, monkeypatch):
     assert found and {r["count"] for r in found} == {5}
 
 
+def test_every_width_is_searched_by_itself(spark):
+    from tidemark.llm.nearest import nearest
+    _, table = vectors_of(spark)
+    others = spark.createDataFrame([(2000, [1.0, 0.0], 1, "s"), (2001, [2.0, 0.5], 1, "s"), (2002, [0.0, 3.0], 1, "s"),
+                                    (2050, [1.0, 2.0, 3.0], 1, "s")], KIND)
+    found = ranks(nearest(table.union(others), F.col("id") % 50 == 0))
+    assert [i for i, _ in found[2000]] == [2001, 2002] and len(found[50]) == 5 and 2050 not in found
+
+
 def test_empty_tables(spark):
     from tidemark.llm.nearest import nearest
     from tidemark.llm.top_products import top_products

@@ -136,17 +136,25 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5, id_column: str
     """Each query's ``count`` nearest rows by cosine: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Rows with the query's id are left out; ties go to the smaller id. ``is_query`` is a condition on ``id``.
-    Vectors that are null, empty, zero or have a component that is null or not finite take no part, nor do
-    those of another width than most. An empty table gives no rows. Neighbouring leaves share a shard, and a
-    leaf with any share of all rows is split over several; a query goes once to each shard that it visits.
+    Vectors that are null, empty, zero or have a component that is null or not finite take no part. Only vectors
+    of one width can be compared, so each width is searched by itself. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
-    widths = rows.groupBy("width").count().orderBy(F.desc("count"), "width").limit(1).collect()
-    if not widths:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = widths[0].width
-    rows = rows.where(F.col("width") == width).select("id", "vector")
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for (width,) in sorted(rows.select("width").distinct().collect()):
+        found = found.unionByName(nearest_of_width(rows.where(F.col("width") == width).select("id", "vector"),
+                                                   width, is_query, count))
+    return found
+
+
+def nearest_of_width(rows: DataFrame, width: int, is_query: Column, count: int) -> DataFrame:
+    """The search among vectors of one width, given as ``id`` and ``vector``.
+
+    Neighbouring leaves share a shard, and a leaf with any share of all rows is split over several; a query
+    goes once to each shard that it visits.
+    """
+    spark = rows.sparkSession
     sample = unit(matrix(rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"], width))
     tree = Tree()
     tree.grow(sample, np.random.default_rng(0))
