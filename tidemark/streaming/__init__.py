@@ -1,6 +1,6 @@
 """Structured Streaming jobs: logs and tables read as streams of appended files.
 
-Every job keeps its progress in a checkpoint folder and writes through
+Every job keeps its progress in a checkpoint folder. Most write through
 ``foreachBatch`` into a versioned results table with an idempotent upsert,
 so a restart replays at most the last micro-batch and counts no row twice.
 Jobs run with ``trigger(availableNow=True)``: they process every file
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_date
 from tidemark.operators.incremental import merge_upsert
+from tidemark.operators.relational import attach_scalars
 from tidemark.sources.targets import PartitionedTarget, VersionedTarget
 
 
@@ -70,6 +71,42 @@ def stream_daily_copy_stats(spark: SparkSession, landing: str, schema, checkpoin
     return results.read(schema=DAILY_COPY_STATS)
 
 
+def unchecked_copies(copies: DataFrame, checks: DataFrame, hours: int = 24) -> DataFrame:
+    """Successful copies that no row-count check of their run and table followed within ``hours``.
+
+    A copy waits, and is left out, while its hours end after the newest copy of the log.  Rows logged twice count once.
+    """
+    limit = F.col("CreatedDate") + F.expr(f"INTERVAL {hours} HOURS")
+    newest = copies.agg(F.max("CreatedDate").alias("Newest"))
+    due = attach_scalars(copies.filter(F.col("ExecutionStatus") == "Success"), newest).filter(limit <= F.col("Newest"))
+    due = due.select("LogID", "PipelineRunID", "TableName", "RowsCopied", "CreatedDate").dropDuplicates(["LogID"])
+    done = checks.select(F.col("PipelineRunID").alias("Run"), F.col("TableName").alias("Checked"), "ValidationDateTime")
+    in_time = F.col("ValidationDateTime").between(F.col("CreatedDate"), limit)
+    return due.join(done, (F.col("PipelineRunID") == F.col("Run")) & (F.col("TableName") == F.col("Checked")) & in_time,
+                    "left_anti")
+
+
+def stream_unchecked_copies(spark: SparkSession, copies_landing: str, copies_schema, checks_landing: str, checks_schema,
+                            work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow copies and row-count checks as two streams and list the copies left unchecked.
+
+    Each stream stores the columns needed in its own folder of ``work`` through Spark's file sink, which
+    together with the checkpoint takes every row exactly once, also after a restart.  The comparison runs over what both
+    have stored, so neither the order of arrival nor late rows matter.
+    """
+    parts = {"copies": (copies_landing, copies_schema, ["LogID", "PipelineRunID", "TableName", "RowsCopied", "CreatedDate",
+                                                        "ExecutionStatus"]),
+             "checks": (checks_landing, checks_schema, ["PipelineRunID", "TableName", "ValidationDateTime"])}
+    running = [(_file_stream(spark, landing, schema, files_per_batch).select(*columns).writeStream.format("parquet")
+                .option("path", f"{work}/{name}").option("checkpointLocation", f"{work}/checkpoint/{name}")
+                .trigger(availableNow=True).start()) for name, (landing, schema, columns) in parts.items()]
+    for query in running:
+        query.awaitTermination()
+    stored = [spark.read.schema(_file_stream(spark, landing, schema, None).select(*columns).schema).parquet(f"{work}/{name}")
+              for name, (landing, schema, columns) in parts.items()]
+    return unchecked_copies(*stored)
+
+
 VALIDATION_FAILURES = "TableName string, Failures bigint, Errors bigint, LastFailureTime timestamp"
 
 
