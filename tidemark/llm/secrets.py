@@ -191,7 +191,8 @@ def run_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in all documents; a source is an owner and its texts in one language a repository."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
-    kinds = [count(lambda s, k=k: s["kind"] == k).alias(f"n_{name}") for k, name in enumerate(_NAMES)]
+    of_kind = lambda kind: count(lambda s: s["kind"] == kind)
+    kinds = [of_kind(kind).alias(f"n_{name}") for kind, name in enumerate(_NAMES)]
     formed = F.filter("spans", lambda s: s["kind"] < _BARE)
     return found.select("doc_id", *kinds[:_BARE], F.sha2(listed(formed), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), count(live).alias("n_live"),
