@@ -88,10 +88,10 @@ def flag_exists(left: DataFrame, right: DataFrame, keys: Sequence[str], name: st
 def decode_enum(df: DataFrame, enums: DataFrame, table: str, enum_type: str, col: str, label: str,
                 table_col: str = "KildeTabel", type_col: str = "EnumType", number_col: str = "EnumNr",
                 value_col: str = "EnumValue") -> DataFrame:
-    """Number to label from one slice of a shared enum table (a small, broadcast dimension)."""
+    """Number to label from one slice of a shared enum table (broadcast if it is small)."""
     part = (enums.filter((F.col(table_col) == table) & (F.col(type_col) == enum_type))
             .select(F.col(number_col).alias("__enum_nr"), F.col(value_col).alias(label)))
-    return (df.join(F.broadcast(part), df[col] == part["__enum_nr"], "left").drop("__enum_nr"))
+    return (df.join(broadcast_if_small(part), df[col] == part["__enum_nr"], "left").drop("__enum_nr"))
 
 
 def lookup_where(fact: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]], cond: Column) -> DataFrame:
