@@ -2,12 +2,15 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from itertools import accumulate
 
 import pytest
 
+from tidemark.llm import text_pieces
+
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 #: Made-up texts: empty ones, names of special tokens, odd white space, characters outside the vocabularies, long words.
@@ -90,3 +93,15 @@ def test_columns_of_the_runners(spark, name):
                "run_alignment": "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256"}
     assert found.columns == columns[name].split()
     assert found.count() == spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").count()
+
+
+def test_ids_of_many_pieces_stay_in_lists_only_briefly():
+    pieces = [str(n) for n in range(100_000)]
+    tracemalloc.start()
+    try:
+        ids, bounds = text_pieces.encoded(lambda piece: [int(piece) + k for k in range(10)], pieces)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 1_000_000 and list(ids[bounds[777]:bounds[778]]) == list(range(777, 787))
+    assert peak < 16 * len(ids)

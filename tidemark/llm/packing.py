@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.text_arrays import give_back, text_slices
-from tidemark.llm.text_pieces import WORD_PATTERN, coded_pieces, flat, gather, read_ranks
+from tidemark.llm.text_pieces import WORD_PATTERN, coded_pieces, encoded, gather, read_ranks
 from tidemark.session import new_work_dir
 
 END_ID = 1
@@ -41,20 +41,27 @@ def tokenized(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_
                                        special_tokens={})
         part, done = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            pieces, codes, rows = coded_pieces(batch.column("text"))
-            values, bounds = flat([*map(vocabulary.encode_ordinary, pieces), [end_id]])
-            closed = np.insert(codes, rows[1:], len(pieces))
-            ids, places = gather(values, bounds, closed)
-            ends = places[rows + np.arange(len(rows))]
+            ids, ends = closed_ids(vocabulary, batch.column("text"), end_id)
+            done += len(ids)
             yield pa.record_batch({
-                "part": pa.array(np.full(len(batch), part, np.int32)), "first": pa.array(done + ends[:-1]),
+                "part": pa.array(np.full(len(batch), part, np.int32)), "first": pa.array(done - len(ids) + ends[:-1]),
                 "doc_id": batch.column("id").cast(pa.int64()), "ids": packed_ids(ids, ends)})
-            done += len(ids)
+            del ids, ends  # before the next slice is encoded
+            give_back()
 
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return source.mapInArrow(encode, "part int, first long, doc_id long, ids binary")
 
 
+def closed_ids(vocabulary: tiktoken.Encoding, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, each text closed by the end id, and where each begins and ends."""
+    pieces, codes, rows = coded_pieces(texts)
+    values, bounds = encoded(vocabulary.encode_ordinary, pieces)
+    closed = np.insert(codes, rows[1:], len(pieces))
+    ids, places = gather(np.append(values, np.uint32(end_id)), np.append(bounds, bounds[-1] + 1), closed)
+    return ids, places[rows + np.arange(len(rows))]
+
+
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value for each slice of the ids, without copying them."""
     data = np.ascontiguousarray(ids, "<u4")

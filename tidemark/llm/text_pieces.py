@@ -8,6 +8,7 @@ that space; such a text stays whole.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -50,6 +51,16 @@ def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]), bounds
 
 
+def encoded(encode: Callable[[str], list[int]], pieces: list[str], size: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+    """All pieces' ids end to end, and where each begins and ends.
+
+    Only ``size`` pieces at a time have their ids in lists, which take ten times the memory.
+    """
+    parts = [flat([*map(encode, pieces[at:at + size])]) for at in range(0, len(pieces), size)]
+    return (np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in parts)]),
+            np.cumsum(np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in parts)])))
+
+
 def gather(values: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slices ``values[bounds[c]:bounds[c + 1]]`` of all codes end to end, and where each begins."""
     sizes = np.diff(bounds)[codes]
