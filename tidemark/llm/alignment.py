@@ -26,8 +26,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text_arrays import text_slices
-from tidemark.llm.text_pieces import WORD_PATTERN, flat, read_ranks
+from tidemark.llm.text_arrays import give_back, text_slices
+from tidemark.llm.text_pieces import WORD_PATTERN, encoded, read_ranks
 from tidemark.session import new_work_dir
 
 #: Bytes of text aligned together; documents of a slice share one list of pairs.
@@ -85,16 +85,18 @@ class Vocabularies:
         spelled, texts, b_ids = [], [], []
         while runs:
             single = []
-            joined = ["".join(run) for run in runs]
-            for run, text, ids in zip(runs, joined, self.b.encode([text[1:] for text in joined], num_threads=1)):
-                if b"".join(map(self.b_bytes.__getitem__, ids)) == text.encode():
-                    spelled += run
-                    texts.append(text)
-                    b_ids.append(ids)
-                elif len(run) > 1:
-                    single += [[piece] for piece in run]
+            for at in range(0, len(runs), 200):  # ids in lists take ten times the memory of arrays
+                some = runs[at:at + 200]
+                joined = ["".join(run) for run in some]
+                for run, text, ids in zip(some, joined, self.b.encode([text[1:] for text in joined], num_threads=1)):
+                    if b"".join(map(self.b_bytes.__getitem__, ids)) == text.encode():
+                        spelled += run
+                        texts.append(text)
+                        b_ids.append(np.array(ids, np.uint32))
+                    elif len(run) > 1:
+                        single += [[piece] for piece in run]
             runs = single
-        return spelled, flat([*map(self.a.encode_ordinary, texts)])[0], flat(b_ids)[0]
+        return spelled, encoded(self.a.encode_ordinary, texts, 200)[0], np.concatenate([np.zeros(0, np.uint32), *b_ids])
 
 
 class AlignedPieces:
@@ -152,34 +154,9 @@ def aligned(docs: DataFrame, ranks_path: str, model_path: str, id_column: str, t
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = Vocabularies(ranks_path, model_path)
         mapped = np.zeros(len(vocabularies.same), np.int64)
-        schema = None
         for batch in text_slices(batches, "text", SLICE_BYTES):
-            pieces, codes, rows = cut(batch.column("text"))
-            found = AlignedPieces(vocabularies, pieces)
-            place = {piece: k for k, piece in enumerate(found.spelled)}
-            codes = np.array([place.get(piece, -1) for piece in pieces], np.int64)[codes]
-            # A text with a piece that B cannot spell has no tokens at all.
-            spoilt = sums_between(codes < 0, rows[1:]) > 0
-            codes = codes[~np.repeat(spoilt, np.diff(rows))]
-            rows = np.concatenate([[0], np.cumsum(np.where(spoilt, 0, np.diff(rows)))])
-            times = np.repeat(np.bincount(codes, minlength=len(found.spelled)),
-                              np.diff(np.concatenate([[0], found.link_ends])))
-            mapped += np.bincount(found.a[found.mapped], times[found.mapped], len(mapped)).astype(np.int64)
-            pairs, own = np.unique((found.a << 32 | found.b)[~found.mapped], return_inverse=True)
-            links = found.a.copy()
-            links[~found.mapped] = own + len(mapped)
-            counts = [sums_between(np.diff(np.concatenate([[0], ends]))[codes], rows[1:])
-                      for ends in (found.a_ends, found.b_ends, found.group_ends, found.link_ends)]
-            written = ["".join(map(found.texts.__getitem__, codes[a:b].tolist()))[:-1] for a, b in zip(rows, rows[1:])]
-            rest = [None] * (len(batch) - 1)
-            once = [found.link_ends, links, pairs, np.bincount(own, times[~found.mapped], len(pairs)).astype(np.int64)]
-            yield pa.record_batch([
-                pa.array([uuid.uuid4().hex] * len(batch)), batch.column("id"), *map(pa.array, counts),
-                pa.array([sha256(text.encode()).hexdigest() if text else "" for text in written]),
-                pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(codes, pa.int32())),
-                *(pa.array([values, *rest], pa.list_(kind))
-                  for values, kind in zip(once, (pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
-                _ALIGNED_NAMES)
+            yield aligned_slice(vocabularies, batch, mapped)
+            give_back()
         ids = np.flatnonzero(mapped)
         if len(ids):
             yield pa.record_batch([
@@ -190,6 +167,36 @@ def aligned(docs: DataFrame, ranks_path: str, model_path: str, id_column: str, t
     return source.mapInArrow(work, _ALIGNED)
 
 
+def aligned_slice(vocabularies: Vocabularies, batch: pa.RecordBatch, mapped: np.ndarray) -> pa.RecordBatch:
+    """The rows of one slice of documents; adds its links of mapped pairs to ``mapped``."""
+    pieces, codes, rows = cut(batch.column("text"))
+    found = AlignedPieces(vocabularies, pieces)
+    place = {piece: k for k, piece in enumerate(found.spelled)}
+    codes = np.array([place.get(piece, -1) for piece in pieces], np.int64)[codes]
+    # A text with a piece that B cannot spell has no tokens at all.
+    spoilt = sums_between(codes < 0, rows[1:]) > 0
+    codes = codes[~np.repeat(spoilt, np.diff(rows))]
+    rows = np.concatenate([[0], np.cumsum(np.where(spoilt, 0, np.diff(rows)))])
+    times = np.repeat(np.bincount(codes, minlength=len(found.spelled)),
+                      np.diff(np.concatenate([[0], found.link_ends])))
+    mapped += np.bincount(found.a[found.mapped], times[found.mapped], len(mapped)).astype(np.int64)
+    pairs, own = np.unique((found.a << 32 | found.b)[~found.mapped], return_inverse=True)
+    links = found.a.copy()
+    links[~found.mapped] = own + len(mapped)
+    counts = [sums_between(np.diff(np.concatenate([[0], ends]))[codes], rows[1:])
+              for ends in (found.a_ends, found.b_ends, found.group_ends, found.link_ends)]
+    written = ("".join(map(found.texts.__getitem__, codes[a:b].tolist()))[:-1] for a, b in zip(rows, rows[1:]))
+    rest = [None] * (len(batch) - 1)
+    once = [found.link_ends, links, pairs, np.bincount(own, times[~found.mapped], len(pairs)).astype(np.int64)]
+    return pa.record_batch([
+        pa.array([uuid.uuid4().hex] * len(batch)), batch.column("id"), *map(pa.array, counts),
+        pa.array([sha256(text.encode()).hexdigest() if text else "" for text in written]),
+        pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(codes, pa.int32())),
+        *(pa.array([values, *rest], pa.list_(kind))
+          for values, kind in zip(once, (pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
+        _ALIGNED_NAMES)
+
+
 _ALIGNED_NAMES = [field.split()[0] for field in _ALIGNED.split(", ")]
 
 
